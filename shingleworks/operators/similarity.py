@@ -269,3 +269,66 @@ def all_pairs_similarity(corpus: DataFrame, n: int = 20, k: int = 2) -> DataFram
     )
     joined = left.join(right, "pos2")
     return joined.select("doc1", "doc2", jaccard(F.col("n1"), F.col("n2"), F.col("s1"), F.col("s2")).alias("similarity"))
+
+
+def cross_matches(
+    left: CorpusSketch, right: CorpusSketch, bands: int = 10, rows: int = 5, threshold: float = 0.5
+) -> DataFrame:
+    """``left_id, right_id, similarity``: banded matches between two corpora, never within one."""
+    check_threshold(threshold)
+    lb = left.set_bands(bands, rows).select(F.col("set_key").alias("lk"), "band", "band_key")
+    rb = right.set_bands(bands, rows).select(F.col("set_key").alias("rk"), "band", "band_key")
+    cand = lb.join(rb, ["band", "band_key"]).select("lk", "rk").distinct()
+    ls = left.sets.select(F.col("set_key").alias("lk"), F.col("n_shingles").alias("n1"), F.col("shingles").alias("s1"))
+    rs = right.sets.select(F.col("set_key").alias("rk"), F.col("n_shingles").alias("n2"), F.col("shingles").alias("s2"))
+    scored = cand.join(ls, "lk").join(rs, "rk").select(
+        "lk", "rk", jaccard(F.col("n1"), F.col("n2"), F.col("s1"), F.col("s2")).alias("similarity")
+    ).where(F.col("similarity") >= F.lit(threshold))
+    lm = left.members.select(F.col("set_key").alias("lk"), F.col("doc_id").alias("left_id"))
+    rm = right.members.select(F.col("set_key").alias("rk"), F.col("doc_id").alias("right_id"))
+    return scored.join(lm, "lk").join(rm, "rk").select("left_id", "right_id", "similarity")
+
+
+QUERY_DOC_ID = "query"
+
+
+def query_text_matches(corpus: DataFrame, q: str, threshold: float = 0.5) -> DataFrame:
+    """``doc_id, similarity``: corpus documents that nearly duplicate the text ``q``."""
+    spark = corpus.sparkSession
+    probe = spark.createDataFrame([(QUERY_DOC_ID, q)], "doc_id string, text string")
+    matches = cross_matches(CorpusSketch(probe, persist=False), CorpusSketch(corpus), threshold=threshold)
+    return matches.select(F.col("right_id").alias("doc_id"), "similarity")
+
+
+def incremental_matches(old: DataFrame, new: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Near-duplicate pairs of the merged corpus that involve at least one new document.
+
+    ``new`` replaces documents of ``old`` with the same id.  Old-with-old pairs
+    are never formed: candidates come from the new sets' bands joined with all
+    bands, and equal-set pairs from new members joined with all members.
+    """
+    merged = old.join(new.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text").unionByName(
+        new.select("doc_id", "text")
+    )
+    sk = CorpusSketch(merged)
+    flagged = sk.members.join(new.select("doc_id").withColumn("is_new", F.lit(True)), "doc_id", "left").fillna(
+        False, subset=["is_new"]
+    )
+    new_sets = flagged.where("is_new").select("set_key").distinct()
+    bands = sk.set_bands()
+    nb = bands.join(new_sets, "set_key").select(F.col("set_key").alias("a"), "band", "band_key")
+    ab = bands.select(F.col("set_key").alias("b"), "band", "band_key")
+    cand = nb.join(ab, ["band", "band_key"]).where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("sk1"), F.greatest("a", "b").alias("sk2")
+    ).distinct()
+    scored = sk.score_set_pairs(cand).where(F.col("similarity") >= F.lit(threshold))
+    cross = sk.expand(scored, "similarity")
+    fresh = flagged.where("is_new").select(F.col("set_key"), F.col("doc_id").alias("n"))
+    equal = fresh.join(flagged.select("set_key", F.col("doc_id").alias("o")), "set_key").where(
+        F.col("n") != F.col("o")
+    ).select(F.least("n", "o").alias("doc1"), F.greatest("n", "o").alias("doc2"), F.lit(1.0).alias("similarity"))
+    news = new.select(F.col("doc_id").alias("_n"))
+    touched = cross.join(news, cross.doc1 == news._n, "left_semi").unionByName(
+        cross.join(news, cross.doc2 == news._n, "left_semi")
+    )
+    return touched.unionByName(equal).distinct()
