@@ -42,11 +42,13 @@ def minhash_signature(shingle_set: Column, num_hash: int = 50) -> Column:
 
 
 def band_keys(signature: Column, bands: int = 10, rows: int = 5) -> Column:
-    """Array of ``bands`` keys; key b concatenates entries b*rows .. b*rows+rows-1."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.array_join(F.slice(signature, b * rows + 1, rows), ""),
-    )
+    """Array of ``bands`` keys; key b concatenates entries b*rows .. b*rows+rows-1.
+
+    Built as an explicit array rather than a lambda over band numbers: a
+    signature referenced once inside a lambda would be inlined by the
+    optimizer and hashed again for every band.
+    """
+    return F.array(*[F.array_join(F.slice(signature, b * rows + 1, rows), "") for b in range(bands)])
 
 
 def set_fingerprint(shingle_set: Column) -> Column:
