@@ -88,7 +88,7 @@ def filter_pairs(
             F.lower("doc2").rlike(pattern), F.lit(False)
         )
         kept = kept.where(hit)
-    order = [sim.asc() if ascending else sim.desc(), F.col("doc1").asc(), F.col("doc2").asc()]
+    order = [sim.asc() if ascending else sim.desc(), F.col("doc1").asc_nulls_last(), F.col("doc2").asc_nulls_last()]
     return global_rank(kept.select("doc1", "doc2", "similarity"), order).select("rank", "doc1", "doc2", "similarity")
 
 
@@ -103,7 +103,7 @@ def paginate_pairs(pairs: DataFrame, page_size: int = 20, page: int = 1, **filte
 
 def top_pairs(pairs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` best scored pairs with rank and a display label."""
-    order = [F.col("similarity").desc(), F.col("doc1").asc(), F.col("doc2").asc()]
+    order = [F.col("similarity").desc(), F.col("doc1").asc_nulls_last(), F.col("doc2").asc_nulls_last()]
     top = scored_pairs(pairs).select("doc1", "doc2", "similarity").orderBy(*order).limit(n)
     label = F.concat(F.coalesce("doc1", F.lit("")), F.lit(PAIR_LABEL_ARROW), F.coalesce("doc2", F.lit("")))
     return rank_small(top, order).select("rank", "doc1", "doc2", "similarity", label.alias("label"))
@@ -149,7 +149,7 @@ def match_histogram(pairs: DataFrame, bins: int = 25) -> DataFrame:
 
 def graph_degrees(pairs: DataFrame, max_edges: int = 220) -> DataFrame:
     """Degrees in the undirected graph of the ``max_edges`` strongest pairs."""
-    order = [F.col("similarity").desc(), F.col("doc1").asc(), F.col("doc2").asc()]
+    order = [F.col("similarity").desc(), F.col("doc1").asc_nulls_last(), F.col("doc2").asc_nulls_last()]
     named = scored_pairs(pairs).where(F.col("doc1").isNotNull() & F.col("doc2").isNotNull())
     top = named.select("doc1", "doc2", "similarity").orderBy(*order).limit(max_edges)
     nodes = top.select(F.explode(F.array("doc1", "doc2")).alias("doc_id")).distinct()
@@ -212,3 +212,43 @@ def clean_score(raw: F.Column) -> F.Column:
     s = strip_ws(raw)
     number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     return F.when(s.rlike(number), s.try_cast("double"))
+
+
+def _over_read_pairs(body: str) -> str:
+    from shingleworks.sources.pairs import READ_PAIRS_SQL
+
+    return f"WITH read_pairs AS ({READ_PAIRS_SQL})\n{body}"
+
+
+# DuckDB statements of the browsing queries, over the raw export table.
+TOP_PAIRS_SQL = _over_read_pairs("""
+SELECT CAST(row_number() OVER (ORDER BY similarity DESC, doc1, doc2) AS BIGINT) AS rank, doc1, doc2, similarity,
+       coalesce(doc1, '') || ' ' || chr(8596) || ' ' || coalesce(doc2, '') AS label
+FROM read_pairs WHERE similarity IS NOT NULL
+ORDER BY similarity DESC, doc1, doc2 LIMIT 20
+""")
+
+FILTER_PAIRS_SQL = _over_read_pairs("""
+SELECT CAST(row_number() OVER (ORDER BY similarity DESC, doc1, doc2) AS BIGINT) AS rank, doc1, doc2, similarity
+FROM read_pairs WHERE similarity IS NOT NULL AND similarity BETWEEN 0 AND 1
+""")
+
+EXPORT_CLEANUP_SQL = _over_read_pairs("""
+SELECT least(doc1, doc2) AS doc1, greatest(doc1, doc2) AS doc2,
+       arg_max(similarity, export_id * 1000000000 + line_no) AS similarity, CAST(count(*) AS BIGINT) AS occurrences
+FROM read_pairs
+WHERE doc1 IS NOT NULL AND doc2 IS NOT NULL AND doc1 <> doc2 AND similarity BETWEEN 0 AND 1
+GROUP BY 1, 2
+""")
+
+GRAPH_DEGREES_SQL = _over_read_pairs("""
+, top AS (
+  SELECT doc1, doc2 FROM read_pairs
+  WHERE similarity IS NOT NULL AND doc1 IS NOT NULL AND doc2 IS NOT NULL
+  ORDER BY similarity DESC, doc1, doc2 LIMIT 220
+), nodes AS (SELECT doc1 AS doc_id FROM top UNION SELECT doc2 FROM top),
+edges AS (SELECT DISTINCT least(doc1, doc2) AS a, greatest(doc1, doc2) AS b FROM top WHERE doc1 <> doc2),
+ends AS (SELECT a AS doc_id FROM edges UNION ALL SELECT b FROM edges)
+SELECT n.doc_id, CAST(count(e.doc_id) AS BIGINT) AS degree
+FROM nodes n LEFT JOIN ends e ON n.doc_id = e.doc_id GROUP BY n.doc_id
+""")
