@@ -29,14 +29,11 @@ def check_banding(bands: int, rows: int, num_hash: int) -> None:
 def minhash_signature(shingle_set: Column, num_hash: int = 50) -> Column:
     """Signature array of ``num_hash`` hex digests; an empty set gives all zeros."""
     check_num_hash(num_hash)
+    # The seed prefixes are literals, so no number is formatted per shingle.
+    prefixes = F.array(*[F.lit(f"seed_{i}|") for i in range(num_hash)])
     sig = F.transform(
-        F.sequence(F.lit(0), F.lit(num_hash - 1)),
-        lambda i: F.array_min(
-            F.transform(
-                shingle_set,
-                lambda s: F.md5(F.concat(F.lit("seed_"), i.cast("string"), F.lit("|"), s)),
-            )
-        ),
+        prefixes,
+        lambda prefix: F.array_min(F.transform(shingle_set, lambda s: F.md5(F.concat(prefix, s)))),
     )
     return F.when(F.size(shingle_set) == 0, F.array_repeat(F.lit(ZERO_DIGEST), num_hash)).otherwise(sig)
 

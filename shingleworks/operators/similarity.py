@@ -73,6 +73,7 @@ class CorpusSketch:
         num_hash: int = 50,
         block_size: int = DEFAULT_BLOCK_SIZE,
         persist: bool = True,
+        from_scan: bool = True,
     ) -> None:
         require_string(corpus, "text")
         check_num_hash(num_hash)
@@ -82,7 +83,10 @@ class CorpusSketch:
         self.num_hash = num_hash
         self.block_size = block_size
         self._persist = persist
-        docs = shingle_sets(spread(corpus, "doc_id"), k).withColumn("set_key", set_fingerprint(F.col("shingles")))
+        # A corpus read straight from storage may sit in a few large splits;
+        # one built by joins or aggregations is already spread by its shuffle.
+        source = spread(corpus, "doc_id") if from_scan else corpus
+        docs = shingle_sets(source, k).withColumn("set_key", set_fingerprint(F.col("shingles")))
         self.docs = self._keep(docs)
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -310,7 +314,7 @@ def incremental_matches(old: DataFrame, new: DataFrame, threshold: float = 0.5)
     merged = old.join(new.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text").unionByName(
         new.select("doc_id", "text")
     )
-    sk = CorpusSketch(merged)
+    sk = CorpusSketch(merged, from_scan=False)
     flagged = sk.members.join(new.select("doc_id").withColumn("is_new", F.lit(True)), "doc_id", "left").fillna(
         False, subset=["is_new"]
     )

@@ -207,7 +207,7 @@ def incremental_matches(spark, tables_dir):
 def upload_near_duplicates(spark, tables_dir):
     saved = up.saved_uploads(requests(spark, tables_dir))
     probes = saved.select(F.struct("request_id", "item_no", "file").alias("doc_id"), "text")
-    found = sim.cross_matches(sim.CorpusSketch(probes), sim.CorpusSketch(corpus(spark, tables_dir)))
+    found = sim.cross_matches(sim.CorpusSketch(probes, from_scan=False), sim.CorpusSketch(corpus(spark, tables_dir)))
     return found.select(
         "left_id.request_id", "left_id.item_no", "left_id.file", F.col("right_id").alias("doc_id"), "similarity"
     )

@@ -57,7 +57,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A large input already arrives in many splits and is left alone, so no
     extra shuffle is added at scale; a small file stored as one row group would
-    otherwise put all the hashing work on one core.
+    otherwise put all the hashing work on one core.  Apply it to scan-level
+    inputs only: reading the partition count of a plan with exchanges makes
+    adaptive execution run those exchanges.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
