@@ -52,10 +52,11 @@ def run_counters(sketch: CorpusSketch, bands: int = 10, rows: int = 5, threshold
         return {"documents": 0, "buckets": 0, "candidates": 0, "matches": 0}
     buckets = sketch.set_bands(bands, rows).select("band", "band_key").distinct().count()
     equal = _scalar(equal_pair_count(sketch))
-    cand = sketch.candidate_set_pairs(bands, rows)
+    cand = sketch.candidate_set_pairs(bands, rows).persist()
     candidates = equal + _scalar(set_pair_doc_count(sketch, cand))
     matched = sketch.score_set_pairs(cand).where(F.col("similarity") >= F.lit(threshold))
     matches = equal + _scalar(set_pair_doc_count(sketch, matched))
+    cand.unpersist()
     return {"documents": documents, "buckets": buckets, "candidates": candidates, "matches": matches}
 
 
@@ -159,10 +160,11 @@ def band_setting_sweep(
     exact = equal + _scalar(set_pair_doc_count(sketch, sketch.exact_set_pairs(threshold)))
     out = []
     for bands, rows in settings:
-        cand = sketch.candidate_set_pairs(bands, rows)
+        cand = sketch.candidate_set_pairs(bands, rows).persist()
         candidates = equal + _scalar(set_pair_doc_count(sketch, cand))
         matched = sketch.score_set_pairs(cand).where(F.col("similarity") >= F.lit(threshold))
         matches = equal + _scalar(set_pair_doc_count(sketch, matched))
+        cand.unpersist()
         out.append((bands, rows, candidates, matches, 1.0 if exact == 0 else matches / exact))
     return corpus.sparkSession.createDataFrame(
         out, "bands int, rows int, candidates bigint, matches bigint, recall double"

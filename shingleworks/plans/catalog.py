@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shingleworks.operators import bag_of_words as bow
 from shingleworks.operators import clusters, evaluation, explore
 from shingleworks.operators import similarity as sim
-from shingleworks.operators.corpus_merge import corpus_upsert as merge_corpus
 from shingleworks.plans import batch_jobs
 from shingleworks.session import scratch_path, table_path
 from shingleworks.sources import corpus as corpus_src
@@ -91,7 +90,10 @@ def message_redeliveries(spark, tables_dir):
 
 
 def encode_messages(spark, tables_dir):
-    return msg.encode_document_messages(up.saved_uploads(requests(spark, tables_dir)))
+    """Encode saved uploads as topic messages and publish them to a message log folder."""
+    encoded = msg.encode_document_messages(up.saved_uploads(requests(spark, tables_dir))).persist()
+    msg.write_message_log(encoded, scratch_path(spark, "document_topic"))
+    return encoded
 
 
 def flatten_uploads(spark, tables_dir):
@@ -115,8 +117,15 @@ def upload_ingest(spark, tables_dir):
 
 
 def corpus_upsert(spark, tables_dir):
+    """Merge files, saved uploads and cleaned messages into a stored corpus table."""
+    from shingleworks.operators.corpus_merge import CorpusStore, file_writes, message_writes, upload_writes
+
     files = corpus_src.corpus_with_times(table(spark, tables_dir, "raw_files"), CORPUS_FOLDER)
-    return merge_corpus(files, up.saved_uploads(requests(spark, tables_dir)), msg.clean_messages(messages(spark, tables_dir)))
+    store = CorpusStore(spark, scratch_path(spark, "corpus_store"))
+    store.merge(file_writes(files), batch_id=0)
+    store.merge(upload_writes(up.saved_uploads(requests(spark, tables_dir))), batch_id=1)
+    store.merge(message_writes(msg.clean_messages(messages(spark, tables_dir))), batch_id=2)
+    return store.current()
 
 
 # ---------------------------------------------------------------- text features
