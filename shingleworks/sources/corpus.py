@@ -69,9 +69,14 @@ def classify_listing(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _in_folder(listing: DataFrame, folder: str) -> DataFrame:
+    # A plain prefix test that the Parquet reader can use to skip row groups.
+    return listing.where(F.col("path").startswith(_folder_prefix(folder)))
+
+
 def scan_text_corpus(listing: DataFrame, folder: str) -> DataFrame:
     """One row per ``*.txt`` file directly inside ``folder``: ``doc_id, text, n_bytes``."""
-    files = classify_listing(listing, folder).where(F.col("reason").isNull())
+    files = classify_listing(_in_folder(listing, folder), folder).where(F.col("reason").isNull())
     return files.select(
         F.col("name").alias("doc_id"),
         decode_text(F.col("content")).alias("text"),
@@ -81,7 +86,7 @@ def scan_text_corpus(listing: DataFrame, folder: str) -> DataFrame:
 
 def corpus_with_times(listing: DataFrame, folder: str) -> DataFrame:
     """Like :func:`scan_text_corpus`, keeping each file's modification time."""
-    files = classify_listing(listing, folder).where(F.col("reason").isNull())
+    files = classify_listing(_in_folder(listing, folder), folder).where(F.col("reason").isNull())
     return files.select(
         F.col("name").alias("doc_id"),
         decode_text(F.col("content")).alias("text"),
