@@ -99,8 +99,15 @@ class CorpusSketch:
 
     @cached_property
     def sets(self) -> DataFrame:
-        """One row per distinct shingle set: ``set_key, n_shingles, shingles``."""
-        return self.docs.select("set_key", "n_shingles", "shingles").dropDuplicates(["set_key"])
+        """One row per distinct shingle set: ``set_key, n_shingles, shingles, signature``.
+
+        Persisted: signatures are the costliest step, and the set arrays are
+        read again by every scoring join.
+        """
+        distinct_sets = self.docs.select("set_key", "n_shingles", "shingles").dropDuplicates(["set_key"])
+        return self._keep(
+            distinct_sets.withColumn("signature", minhash_signature(F.col("shingles"), self.num_hash))
+        )
 
     @cached_property
     def classes(self) -> DataFrame:
@@ -109,13 +116,10 @@ class CorpusSketch:
             F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first_doc")
         )
 
-    @cached_property
+    @property
     def signatures(self) -> DataFrame:
         """``set_key, n_shingles, signature`` per distinct set."""
-        sig = self.sets.select(
-            "set_key", "n_shingles", minhash_signature(F.col("shingles"), self.num_hash).alias("signature")
-        )
-        return self._keep(sig)
+        return self.sets.select("set_key", "n_shingles", "signature")
 
     def set_bands(self, bands: int = 10, rows: int = 5) -> DataFrame:
         """``set_key, band, band_key`` per distinct set and band."""
@@ -223,8 +227,8 @@ class CorpusSketch:
     def release(self) -> None:
         """Drop the persisted tables."""
         self.docs.unpersist()
-        if "signatures" in self.__dict__:
-            self.signatures.unpersist()
+        if "sets" in self.__dict__:
+            self.sets.unpersist()
 
 
 def check_threshold(threshold: float) -> None:

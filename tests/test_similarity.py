@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import corpus_df
 from golden import golden_rows
