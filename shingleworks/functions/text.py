@@ -94,3 +94,10 @@ def shingles(token_array: Column, k: int = 2) -> Column:
         .when(n < k, F.array(F.array_join(token_array, " ")))
         .otherwise(F.array_sort(F.array_distinct(grams)))
     )
+
+
+def clean_score(raw: Column) -> Column:
+    """Parse a score field: stripped decimal text (exponent allowed) or null."""
+    s = strip_ws(raw)
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return F.when(s.rlike(number), s.try_cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shingleworks.functions.binning import equal_width_histogram, global_rank, page_count, rank_small
-from shingleworks.functions.text import strip_ws, word_count
+from shingleworks.functions.text import word_count
 from shingleworks.sources.corpus import file_stem
 
 PREVIEW_CHARS = 1600
@@ -207,13 +207,6 @@ def pair_details(pairs: DataFrame, profile: DataFrame) -> DataFrame:
     return joined.select("doc1", "doc2", "similarity", "chars1", "words1", "chars2", "words2")
 
 
-def clean_score(raw: F.Column) -> F.Column:
-    """Parse a score field: stripped decimal text (exponent allowed) or null."""
-    s = strip_ws(raw)
-    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    return F.when(s.rlike(number), s.try_cast("double"))
-
-
 def _over_read_pairs(body: str) -> str:
     from shingleworks.sources.pairs import READ_PAIRS_SQL
 
