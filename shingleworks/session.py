@@ -32,16 +32,16 @@ def build_local_session(app_name: str = "shingleworks", cores: int | str = "*")
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a fresh folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the context).  Only when neither exists (a local run or a test) is a fresh
+    folder made and registered with the context.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="shingleworks-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
