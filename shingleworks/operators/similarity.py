@@ -99,15 +99,11 @@ class CorpusSketch:
 
     @cached_property
     def sets(self) -> DataFrame:
-        """One row per distinct shingle set: ``set_key, n_shingles, shingles, signature``.
+        """One row per distinct shingle set: ``set_key, n_shingles, shingles``.
 
-        Persisted: signatures are the costliest step, and the set arrays are
-        read again by every scoring join.
+        Persisted: every scoring join reads the set arrays again.
         """
-        distinct_sets = self.docs.select("set_key", "n_shingles", "shingles").dropDuplicates(["set_key"])
-        return self._keep(
-            distinct_sets.withColumn("signature", minhash_signature(F.col("shingles"), self.num_hash))
-        )
+        return self._keep(self.docs.select("set_key", "n_shingles", "shingles").dropDuplicates(["set_key"]))
 
     @cached_property
     def classes(self) -> DataFrame:
@@ -116,10 +112,13 @@ class CorpusSketch:
             F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first_doc")
         )
 
-    @property
+    @cached_property
     def signatures(self) -> DataFrame:
-        """``set_key, n_shingles, signature`` per distinct set."""
-        return self.sets.select("set_key", "n_shingles", "signature")
+        """``set_key, n_shingles, signature`` per distinct set (persisted; the costliest step)."""
+        sig = self.sets.select(
+            "set_key", "n_shingles", minhash_signature(F.col("shingles"), self.num_hash).alias("signature")
+        )
+        return self._keep(sig)
 
     def set_bands(self, bands: int = 10, rows: int = 5) -> DataFrame:
         """``set_key, band, band_key`` per distinct set and band."""
@@ -227,8 +226,9 @@ class CorpusSketch:
     def release(self) -> None:
         """Drop the persisted tables."""
         self.docs.unpersist()
-        if "sets" in self.__dict__:
-            self.sets.unpersist()
+        for name in ("sets", "signatures"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
 
 def check_threshold(threshold: float) -> None:
