@@ -1,4 +1,5 @@
-"""The 104-document corpus of the project's stored run, rebuilt from its recipe.
+"""A 104-document corpus whose banded run has known counts (208 buckets,
+695 candidates, 594 matches).
 
 Document i (0..99) reads 'Document <i> discusses <first>. It also references
 <second>.', with two of five topic sentences per document; four more copies of

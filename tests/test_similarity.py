@@ -4,7 +4,7 @@ import pytest
 
 from conftest import corpus_df
 from golden import golden_rows
-from reference_impl import exact_pairs, near_duplicates
+from plain_python import exact_pairs, near_duplicates
 from shingleworks.functions.sketch import check_banding
 from shingleworks.operators.evaluation import run_counters
 from shingleworks.operators.pairing import self_pairs
