@@ -72,11 +72,13 @@ def filter_pairs(
     hi: float = 1.0,
     keyword: str = "",
     ascending: bool = False,
+    regex: bool = True,
 ) -> DataFrame:
     """Scored pairs in a score range and matching a name pattern, ranked for display.
 
     ``keyword`` (stripped, lower-cased) is a regular expression searched in
-    the lower-cased names.  Ranking is distributed (:func:`global_rank`).
+    the lower-cased names, or a literal substring with ``regex=False``.
+    Ranking is distributed (:func:`global_rank`).
     """
     sim = F.col("similarity")
     kept = scored_pairs(pairs).where(sim.between(F.lit(lo), F.lit(hi)))
@@ -84,9 +86,11 @@ def filter_pairs(
         kept = kept.where(sim >= F.lit(min_score))
     pattern = (keyword or "").strip().lower()
     if pattern:
-        hit = F.coalesce(F.lower("doc1").rlike(pattern), F.lit(False)) | F.coalesce(
-            F.lower("doc2").rlike(pattern), F.lit(False)
-        )
+        def found(name):
+            lowered = F.lower(name)
+            return F.coalesce(lowered.rlike(pattern) if regex else lowered.contains(F.lit(pattern)), F.lit(False))
+
+        hit = found("doc1") | found("doc2")
         kept = kept.where(hit)
     order = [sim.asc() if ascending else sim.desc(), F.col("doc1").asc_nulls_last(), F.col("doc2").asc_nulls_last()]
     return global_rank(kept.select("doc1", "doc2", "similarity"), order).select("rank", "doc1", "doc2", "similarity")
