@@ -249,3 +249,13 @@ ends AS (SELECT a AS doc_id FROM edges UNION ALL SELECT b FROM edges)
 SELECT n.doc_id, CAST(count(e.doc_id) AS BIGINT) AS degree
 FROM nodes n LEFT JOIN ends e ON n.doc_id = e.doc_id GROUP BY n.doc_id
 """)
+
+PAGINATE_PAIRS_SQL = _over_read_pairs("""
+, ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY similarity DESC, doc1, doc2) AS BIGINT) AS rank, doc1, doc2, similarity
+  FROM read_pairs WHERE similarity IS NOT NULL AND similarity BETWEEN 0 AND 1
+)
+SELECT rank, doc1, doc2, similarity,
+       CAST(greatest(1, ceil((SELECT count(*) FROM ranked) / 20.0)) AS BIGINT) AS page_count
+FROM ranked WHERE rank BETWEEN 1 AND 20
+""")

@@ -396,3 +396,21 @@ def pair_details(spark, tables_dir):
     """Stored pairs with both documents' sizes."""
     profile = explore.document_profile(corpus(spark, tables_dir))
     return explore.pair_details(stored_pairs(spark, tables_dir), profile)
+
+
+# DuckDB statement of pair_kpis over the raw tables (raw_files, pair_exports).
+PAIR_KPIS_SQL = explore._over_read_pairs(f"""
+, docs AS (
+  SELECT count(*) AS n FROM raw_files
+  WHERE regexp_matches(path, '^{CORPUS_FOLDER}/[^/]*\\.txt$')
+), stats AS (
+  SELECT count(*) AS total_pairs, avg(similarity) AS a, max(similarity) AS m FROM read_pairs
+), names AS (
+  SELECT count(DISTINCT name) AS c FROM (SELECT doc1 AS name FROM read_pairs UNION ALL SELECT doc2 FROM read_pairs)
+)
+SELECT CAST(docs.n AS BIGINT) AS total_docs, CAST(total_pairs AS BIGINT) AS total_pairs,
+       CASE WHEN total_pairs = 0 THEN 0.0 ELSE round_even(a, 4) END AS avg_similarity,
+       CASE WHEN total_pairs = 0 THEN 0.0 ELSE round_even(m, 4) END AS max_similarity,
+       CAST(names.c AS BIGINT) AS connected_docs
+FROM docs, stats, names
+""")
