@@ -138,3 +138,23 @@ def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str = T
 def write_message_log(messages: DataFrame, path: str) -> None:
     """Store message values as a JSON-lines folder, the form a file-fed stream reads."""
     messages.select("value").write.mode("overwrite").text(path)
+
+
+# DuckDB statement of message_redeliveries over the raw topic table ``doc_messages``.
+MESSAGE_REDELIVERIES_SQL = r"""
+WITH m AS (
+  SELECT value, timestamp,
+         try(decode(value)) AS txt
+  FROM doc_messages
+), p AS (
+  SELECT value, timestamp,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                   AND json_type(txt, '$.text') = 'VARCHAR'
+              THEN CASE WHEN json_type(txt, '$.doc_id') IN ('NULL') THEN NULL
+                        WHEN json_type(txt, '$.doc_id') = 'VARCHAR' THEN json_extract_string(txt, '$.doc_id')
+                        ELSE json_extract(txt, '$.doc_id')::VARCHAR END END AS doc_id
+  FROM m
+)
+SELECT md5(value) AS value_md5, any_value(doc_id) AS doc_id, CAST(count(*) AS BIGINT) AS copies, min(timestamp) AS first_seen
+FROM p GROUP BY value HAVING count(*) >= 2
+"""
