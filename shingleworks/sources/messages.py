@@ -158,3 +158,29 @@ WITH m AS (
 SELECT md5(value) AS value_md5, any_value(doc_id) AS doc_id, CAST(count(*) AS BIGINT) AS copies, min(timestamp) AS first_seen
 FROM p GROUP BY value HAVING count(*) >= 2
 """
+
+# DuckDB statements of decode_messages and clean_messages over ``doc_messages``.
+_DECODED_SQL = r"""
+WITH m AS (SELECT partition, "offset", timestamp, try(decode(value)) AS txt FROM doc_messages)
+SELECT partition, "offset", timestamp,
+       CASE WHEN json_type(txt, '$.doc_id') = 'NULL' THEN NULL
+            WHEN json_type(txt, '$.doc_id') = 'VARCHAR' THEN json_extract_string(txt, '$.doc_id')
+            ELSE json_extract(txt, '$.doc_id')::VARCHAR END AS doc_id,
+       json_extract_string(txt, '$.text') AS text
+FROM m
+WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.text') = 'VARCHAR'
+"""
+
+DECODE_MESSAGES_SQL = f"""WITH d AS ({_DECODED_SQL})
+SELECT partition, "offset", doc_id, text FROM d"""
+
+_WS_RE2 = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CLEAN_MESSAGES_SQL = f"""WITH d AS ({_DECODED_SQL}),
+s AS (SELECT partition, "offset", timestamp, doc_id, regexp_replace(text, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS text FROM d)
+SELECT partition, "offset",
+       CASE WHEN doc_id IS NULL OR doc_id = '' THEN 'doc_' || strftime(timestamp, '%Y%m%d_%H%M%S_%f') || '_' || partition || '_' || "offset"
+            ELSE doc_id END AS doc_id,
+       text, timestamp
+FROM s WHERE length(text) > 0
+"""
