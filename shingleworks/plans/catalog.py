@@ -20,6 +20,7 @@ from shingleworks.sources import corpus as corpus_src
 from shingleworks.sources import messages as msg
 from shingleworks.sources import pairs as pair_src
 from shingleworks.sources import uploads as up
+from shingleworks.sources.messages import whitespace_re2 as messages_sql_ws
 
 # Where the service keeps its corpus files; listed paths below it are documents.
 CORPUS_FOLDER = "file:/srv/corpus/raw"
@@ -414,3 +415,22 @@ SELECT CAST(docs.n AS BIGINT) AS total_docs, CAST(total_pairs AS BIGINT) AS tota
        CAST(names.c AS BIGINT) AS connected_docs
 FROM docs, stats, names
 """)
+
+
+# DuckDB statements of scan_text_corpus and document_profile over ``raw_files``.
+SCAN_TEXT_CORPUS_SQL = r"""
+WITH f AS (
+  SELECT substr(path, length('{prefix}') + 1) AS rel, content, length FROM raw_files
+  WHERE starts_with(path, '{prefix}')
+), n AS (
+  SELECT coalesce(try(url_decode(replace(rel, '+', '%2B'))), rel) AS name, content, length FROM f WHERE NOT contains(rel, '/')
+)
+SELECT name AS doc_id, regexp_replace(decode(content, 'ignore'), '\r\n?', chr(10), 'g') AS text, length AS n_bytes
+FROM n WHERE ends_with(name, '.txt')
+""".replace("{prefix}", CORPUS_FOLDER + "/")
+
+DOCUMENT_PROFILE_SQL = f"""WITH c AS ({SCAN_TEXT_CORPUS_SQL})
+SELECT regexp_replace(doc_id, '\\.txt$', '') AS doc_id, doc_id AS filename, CAST(length(text) AS BIGINT) AS chars,
+       CAST(len(list_filter(regexp_split_to_array(text, '{messages_sql_ws()}+'), lambda x: x <> '')) AS BIGINT) AS words,
+       substr(text, 1, 1600) AS preview
+FROM c"""

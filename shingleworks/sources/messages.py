@@ -184,3 +184,8 @@ SELECT partition, "offset",
        text, timestamp
 FROM s WHERE length(text) > 0
 """
+
+
+def whitespace_re2() -> str:
+    """The white-space class in RE2 syntax, for the DuckDB statements."""
+    return _WS_RE2
