@@ -434,3 +434,17 @@ SELECT regexp_replace(doc_id, '\\.txt$', '') AS doc_id, doc_id AS filename, CAST
        CAST(len(list_filter(regexp_split_to_array(text, '{messages_sql_ws()}+'), lambda x: x <> '')) AS BIGINT) AS words,
        substr(text, 1, 1600) AS preview
 FROM c"""
+
+EXACT_COPY_GROUPS_SQL = f"""WITH c AS ({SCAN_TEXT_CORPUS_SQL}), g AS (
+  SELECT doc_id, min(doc_id) OVER (PARTITION BY text) AS group_first, count(*) OVER (PARTITION BY text) AS n FROM c)
+SELECT doc_id, group_first, CAST(n AS BIGINT) AS group_size FROM g WHERE n >= 2"""
+
+FIRST_DOCUMENTS_SQL = f"""WITH c AS ({SCAN_TEXT_CORPUS_SQL}) SELECT doc_id, text, n_bytes FROM c ORDER BY doc_id LIMIT 100"""
+
+SEARCH_DOCUMENTS_SQL = f"""WITH c AS ({SCAN_TEXT_CORPUS_SQL})
+SELECT regexp_replace(doc_id, '\\.txt$', '') AS doc_id, doc_id AS filename FROM c"""
+
+SCAN_TEXT_LINES_SQL = f"""WITH c AS ({SCAN_TEXT_CORPUS_SQL}), a AS (
+  SELECT regexp_replace(doc_id, '\\.txt$', '') AS doc_id, string_split(regexp_replace(text, '\\n$', ''), chr(10)) AS arr
+  FROM c WHERE text <> '')
+SELECT doc_id, CAST(generate_subscripts(arr, 1) AS INTEGER) AS line_no, unnest(arr) AS line FROM a"""
