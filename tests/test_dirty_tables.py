@@ -92,3 +92,16 @@ def test_upload_receipts_match_python(spark, data_dir, scale):
             assert got[k][1].lower().endswith(".txt") and "/" not in got[k][1]
         else:
             assert got[k][1] == file
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_tokens_and_shingles_match_python(spark, data_dir, scale):
+    from plain_python import shingles, tokens
+
+    folder = f"{data_dir}/{scale}"
+    docs = {r.doc_id: r.text for r in catalog.corpus(spark, folder).collect()}
+    got_tokens = {r.doc_id: list(r.tokens) for r in catalog.remove_stop_words(spark, folder).collect()}
+    got_sets = {r.doc_id: list(r.shingles) for r in catalog.shingles(spark, folder).collect()}
+    for doc_id, text in docs.items():
+        assert got_tokens[doc_id] == tokens(text)
+        assert got_sets[doc_id] == sorted(shingles(tokens(text)))
