@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shingleworks.llm.tables import written
+from shingleworks.llm.tables import whole_groups, written
 from shingleworks.llm.text_hashing import ByteHasher, byte_blocks
 
 SUFFIX_BLOCK_BYTES = 1 << 20
@@ -89,26 +89,6 @@ def later_copies(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     return earlier, later
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
-    """Tables of at least ``rows`` rows that never part neighbouring rows with equal keys."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
-            continue
-        table = pa.Table.from_batches(held).combine_chunks()
-        same = np.ones(table.num_rows, bool)
-        for key in keys:
-            column = table[key].to_numpy()
-            same &= column == column[-1]
-        whole = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-        if whole:
-            yield table.slice(0, whole)
-        held = table.slice(whole).to_batches()
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _runs(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each run of set flags with one owner."""
     at = np.flatnonzero(flags)
@@ -134,11 +114,11 @@ def repeated_spans(docs: DataFrame, doc: Column, text: Column, length: int, keep
 
     regions = texts.mapInArrow(regions_of, f"anchor long, content long, _doc {id_type}, _twin int, start int, windows int")
     place = F.xxhash64("_doc", "_twin", "start")
-    anchors = (
+    anchors = written(
         regions.groupBy("anchor")
         .agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("content") != F.max("content")).alias("mixed"))
-        .where("a != b").select("anchor", "mixed")
-    )
+        .where("a != b").select("anchor", "mixed"),
+        "shared-anchors")
     shared = written(regions.join(anchors, "anchor"), "shared-regions")
 
     position = F.struct("_doc", "_twin", "start")

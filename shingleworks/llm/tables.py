@@ -1,7 +1,11 @@
-"""Intermediate tables that outlive the executors which made them."""
+"""Tables between steps: written ones that outlive executors, and Arrow ones of whole groups."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shingleworks.session import scratch_path
@@ -15,3 +19,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows that never part neighbouring rows with equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        same = np.ones(table.num_rows, bool)
+        for key in keys:
+            column = table[key].to_numpy()
+            same &= column == column[-1]
+        whole = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
+        if whole:
+            yield table.slice(0, whole)
+        held = table.slice(whole).to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
