@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = (
-        edges.select(F.col("u").cast("string").alias("u"), F.col("v").cast("string").alias("v"))
+        edges.select("u", "v")
         .where(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
