@@ -20,6 +20,7 @@ window is a repeat when the same bytes start at another position too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -182,7 +183,7 @@ def repeated_spans(docs: DataFrame, doc: Column, text: Column, length: int, keep
     return spans.groupBy("_doc", "_twin").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, spans: pa.Array, characters: bool) -> pa.Array:
     kept, removed, counts = [], [], []
     for text, ranges in zip(texts, spans, strict=True):
         data, rest, at, n = memoryview(text.as_buffer()) if text.is_valid else b"", [], 0, 0
@@ -192,6 +193,11 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
             begin, reach = begin[order], np.maximum.accumulate(end[order])
             new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1]))
             for b, e in zip(begin[new].tolist(), reach[np.append(new[1:], len(begin)) - 1].tolist(), strict=True):
+                if characters:
+                    while data[b] & 0xC0 == 0x80:
+                        b += 1
+                    while e < len(data) and data[e] & 0xC0 == 0x80:
+                        e -= 1
                 rest.append(data[at:b])
                 at, n = e, n + 1
         rest.append(data[at:])
@@ -202,12 +208,13 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = True, max_regions: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = True, characters: bool = False, max_regions: int = 1024) -> DataFrame:
     """Take every ``length``-byte string that occurs more than once out of the texts.
 
     With ``keep_first`` the copy with the smallest document id and position
     stays; else all copies go.  Strings are judged on the input, may overlap
-    and may repeat inside one text; none crosses a text's border.
+    and may repeat inside one text; none crosses a text's border.  With
+    ``characters``, a UTF-8 character that is cut by a span's end stays whole.
 
     Returns ``row`` (the input row, whatever its columns are called) and
     ``cut``: the bytes ``kept``, ``n_removed`` bytes and ``n_spans`` places.  A
@@ -219,5 +226,5 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", len
     spans = repeated_spans(docs, F.col(doc), F.col(text), length, keep_first, max_regions)
     rows = docs.select(F.struct("*").alias("row"))
     same = rows["row"][doc].eqNullSafe(spans["_doc"]) & (F.hash(rows["row"][text]) == spans["_twin"])
-    cut_out = F.arrow_udf(_cut_out, "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
+    cut_out = F.arrow_udf(partial(_cut_out, characters=characters), "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     return rows.join(spans, same, "left").select("row", cut_out(rows["row"][text].cast("binary"), "spans").alias("cut"))

@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shingleworks.llm.hashed_counts import hashed_counts
 from shingleworks.llm.tables import whole_groups, written
 from shingleworks.llm.text_hashing import byte_blocks, shingles, word_hashes
 from shingleworks.operators.clusters import connected_components
 
 COUNTER_BITS = 24
-COUNTER_PARTS = 256
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -44,30 +43,15 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 def document_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """Documents by n-gram slot, on a logarithmic scale: ``2 ** COUNTER_BITS`` bytes, whatever the input."""
-    width = (1 << COUNTER_BITS) // COUNTER_PARTS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for grams in ngram_sets(batch["_text"], size):
                 np.add.at(counts, _slot(grams), 1)
-        parts = [zlib.compress(p.tobytes(), 1) for p in counts.reshape(COUNTER_PARTS, width)] if counts.any() else []
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+        return counts
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                sums.setdefault(part, np.zeros(width, np.uint64))
-                sums[part] += np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
-        scaled = [np.round(8 * np.log2(1 + s.astype(float))).clip(0, 255).astype(np.uint8).tobytes() for s in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(scaled, pa.binary())], ["part", "counts"])
-
-    schema = "part int, counts binary"
-    total = np.zeros((COUNTER_PARTS, width), np.uint8)
-    for row in texts.select("_text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
-        total[row.part] = np.frombuffer(row.counts, np.uint8)
-    return total.reshape(-1)
+    return hashed_counts(texts.select("_text"), count, lambda n: np.round(8 * np.log2(1 + n.astype(float))).clip(0, 255).astype(np.uint8))
 
 
 def _entries(tokens: np.ndarray, low: int, keys: np.ndarray, ends: np.ndarray, sets: np.ndarray, n: int) -> np.ndarray:
