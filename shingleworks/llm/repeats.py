@@ -20,7 +20,6 @@ window is a repeat when the same bytes start at another position too.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -226,5 +225,9 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", len
     spans = repeated_spans(docs, F.col(doc), F.col(text), length, keep_first, max_regions)
     rows = docs.select(F.struct("*").alias("row"))
     same = rows["row"][doc].eqNullSafe(spans["_doc"]) & (F.hash(rows["row"][text]) == spans["_twin"])
-    cut_out = F.arrow_udf(partial(_cut_out, characters=characters), "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
+
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return _cut_out(texts, ranges, characters)
+
+    cut_out = F.arrow_udf(cut, "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     return rows.join(spans, same, "left").select("row", cut_out(rows["row"][text].cast("binary"), "spans").alias("cut"))
