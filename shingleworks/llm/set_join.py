@@ -71,12 +71,14 @@ def link_sets(found: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     n = len(found)
     order = sorted(range(n), key=lambda i: len(found[i]))
     sizes = np.array([len(found[i]) for i in order])
-    tokens = np.unique(np.concatenate([found[i] for i in order]), return_inverse=True)[1]
-    owner = np.repeat(np.arange(n), sizes)
+    _, tokens, counts = np.unique(np.concatenate([found[i] for i in order]), return_inverse=True, return_counts=True)
+    common = counts[tokens] > 1  # the others are in no overlap
+    owner = np.repeat(np.arange(n), sizes)[common]
+    tokens = tokens[common]
     keys = np.sort(tokens * n + owner)
     sets = keys % n
     ends = np.searchsorted(keys, (np.arange(tokens.max(initial=0) + 1) + 1) * n)
-    own = np.split(tokens, np.cumsum(sizes)[:-1])
+    own = np.split(tokens, np.searchsorted(owner, np.arange(1, n)))
     lows = np.searchsorted(sizes, -(-percent * sizes // 100))
     label, links = np.arange(n), []
     overlap = last = np.zeros(0, np.int64)
@@ -97,7 +99,7 @@ def link_sets(found: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, max_group: int = 4096) -> DataFrame:
+def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, max_ngrams: int = 1_000_000) -> DataFrame:
     """``doc, n_shingles, component_id``: one row for each document id, with its class of linked documents.
 
     A document's set holds its distinct ``size``-word n-grams; one with fewer
@@ -106,8 +108,9 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     is the smallest document id that links reach.  Texts that are null, empty
     or blank have an empty set and link with nothing.  Rows that share an id
     count as one document that has all their links.  Rows without an id link
-    with nothing.  ``max_group`` bounds the sets compared in one task; larger
-    groups are compared in pairs of parts, with the same result.
+    with nothing.  Groups with more than ``max_ngrams`` n-grams are compared in
+    pairs of parts of about that size, which bounds a task's memory and leaves
+    the result as it is.
     """
     texts = docs.select(F.col(doc).alias("_doc"), F.col(text).alias("_text"))
     id_type = texts.schema["_doc"].dataType.simpleString()
@@ -139,21 +142,21 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     common = written(leads.groupBy("gram").agg(F.min("name").alias("u"), F.max("name").alias("v")).where("u != v").select("gram", "u"), "shared-ngrams")
     groups = connected_components(leads.join(common, "gram").select("u", F.col("name").alias("v")).where("u != v").distinct())
 
-    sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"))
+    sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"), F.max("n_shingles").alias("n"))
     name = F.conv(F.substring(F.hex("set"), 1, 16), 16, -10).cast("long")
-    grouped = written(sets.withColumn("node", name).join(groups, "node").select("_doc", "component"), "set-groups")
-    parts = grouped.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / max_group).cast("int").alias("parts"))
+    grouped = written(sets.withColumn("node", name).join(groups, "node").select("_doc", "component", "n"), "set-groups")
+    parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"))
     mine = F.expr("pmod(hash(_doc), parts)")
     dealt = grouped.join(parts, "component").select(
         "_doc", "component", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, mine).alias("a"), F.greatest(p, mine).alias("b")))).alias("pair"))
     held = texts.join(dealt.withColumnRenamed("_doc", "_id"), F.col("_doc") == F.col("_id")).select("component", "pair.a", "pair.b", "_doc", "_text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["component", "a", "b"], 256):
+        for table in whole_groups(batches, ["component", "a", "b"], 1):
             keys = np.stack([table[c].to_numpy() for c in ("component", "a", "b")])
             borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
-            found = list(ngram_sets(table["_text"], size))
-            links = [(b + i, b + j) for b, e in zip(borders[:-1], borders[1:], strict=True) for i, j in link_sets(found[b:e], percent)]
+            links = [(b + i, b + j) for b, e in zip(borders[:-1], borders[1:], strict=True)
+                     for i, j in link_sets(list(ngram_sets(table["_text"].slice(b, e - b), size)), percent)]
             ids = table["_doc"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array([x[i] for x in links], pa.int64())) for i in (0, 1)], ["u", "v"])
 

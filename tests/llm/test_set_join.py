@@ -47,10 +47,10 @@ def made_up_rows():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("size", "percent", "max_group"), [(4, 85, 4096), (5, 80, 3)])
-def test_equals_brute_force(documents, size, percent, max_group):
+@pytest.mark.parametrize(("size", "percent", "max_ngrams"), [(4, 85, 1_000_000), (5, 80, 200)])
+def test_equals_brute_force(documents, size, percent, max_ngrams):
     rows = made_up_rows()
-    got = similar_documents(documents(rows), size=size, percent=percent, max_group=max_group).collect()
+    got = similar_documents(documents(rows), size=size, percent=percent, max_ngrams=max_ngrams).collect()
     assert {tuple(r) for r in got} == by_brute_force(rows, size, percent)
 
 
