@@ -5,7 +5,8 @@
 2. Two sets that are similar enough share one of the first n-grams of either.
    Sets that share such an n-gram, directly or through others, form a group;
    few documents are in any.
-3. In each group an index lists the sets of every n-gram by size.  Sizes that
+   A group is divided into overlapping ranges of set sizes that may link.
+3. In each range an index lists the sets of every n-gram by size.  Sizes that
    can't reach the similarity are skipped in each list.  A set's overlaps are
    derived from those of the set before it: only the n-grams in which the two
    differ are looked up.
@@ -14,6 +15,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,22 +147,26 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"), F.max("n_shingles").alias("n"))
     name = F.conv(F.substring(F.hex("set"), 1, 16), 16, -10).cast("long")
     grouped = written(sets.withColumn("node", name).join(groups, "node").select("_doc", "component", "n"), "set-groups")
-    parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"))
+    # Sizes that may link are of the same class or of neighbouring ones; range r of a group has the classes r - 1 and r.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
+    ranged = grouped.select("*", F.explode(F.array(size_class, size_class + 1)).alias("range"))
+    parts = ranged.groupBy("component", "range").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     mine = F.expr("pmod(hash(_doc), parts)")
-    dealt = grouped.join(parts, "component").select(
-        "_doc", "component", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, mine).alias("a"), F.greatest(p, mine).alias("b")))).alias("pair"))
-    held = texts.join(dealt.withColumnRenamed("_doc", "_id"), F.col("_doc") == F.col("_id")).select("component", "pair.a", "pair.b", "_doc", "_text")
+    dealt = ranged.join(parts, ["component", "range"]).select(
+        F.col("_doc").alias("_id"), "component", "range",
+        F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, mine).alias("a"), F.greatest(p, mine).alias("b")))).alias("pair"))
+    held = texts.join(dealt, F.col("_doc") == F.col("_id")).select("component", "range", "pair.a", "pair.b", "_doc", "_text")
+    keys = ["component", "range", "a", "b"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["component", "a", "b"], 1):
-            keys = np.stack([table[c].to_numpy() for c in ("component", "a", "b")])
-            borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
+        for table in whole_groups(batches, keys, 1):
+            of = np.stack([table[c].to_numpy() for c in keys])
+            borders = [0, *(np.flatnonzero((of[:, 1:] != of[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
             links = [(b + i, b + j) for b, e in zip(borders[:-1], borders[1:], strict=True)
                      for i, j in link_sets(list(ngram_sets(table["_text"].slice(b, e - b), size)), percent)]
             ids = table["_doc"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array([x[i] for x in links], pa.int64())) for i in (0, 1)], ["u", "v"])
 
-    keys = ["component", "a", "b"]
     links = held.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, f"u {id_type}, v {id_type}")
     classes = connected_components(links)
     member = documents.where("set is not null").join(sets.withColumnRenamed("_doc", "first"), "set").join(
