@@ -2,11 +2,10 @@
 
 1. Count in how many documents each n-gram occurs, in a table of fixed size
    indexed by hash.  The counts only order the n-grams, rare ones first.
-2. Two sets that are similar enough share one of the first n-grams of either.
-   Sets that share such an n-gram, directly or through others, form a group;
-   few documents are in any.
-   A group is divided into overlapping ranges of set sizes that may link.
-3. In each range an index lists the sets of every n-gram by size.  Sizes that
+2. Two sets that are similar enough share one of the first n-grams of either,
+   and their sizes are close.  Sets that share such an n-gram within a range of
+   sizes, directly or through others, form a group; few documents are in any.
+3. In each group an index lists the sets of every n-gram by size.  Sizes that
    can't reach the similarity are skipped in each list.  A set's overlaps are
    derived from those of the set before it: only the n-grams in which the two
    differ are looked up.
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shingleworks.llm.hashed_counts import hashed_counts
@@ -130,33 +129,38 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
         """The n-grams of which similar sets share one, with the first half of the set's digest."""
         rank = frequencies.value
         for batch in batches:
-            first, owner = [], []
+            first, owner, sizes = [], [], []
             for s in ngram_sets(batch["_text"], size):
                 if len(s):
                     take = len(s) + (-percent * len(s) // 100) + 1
                     first.append(s[np.lexsort((s, rank[_slot(s)]))[:take]])
                     name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
                     owner.append(np.full(len(first[-1]), name))
+                    sizes.append(np.full(len(first[-1]), len(s), np.int32))
             if first:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owner))], ["gram", "name"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owner)), pa.array(np.concatenate(sizes))], ["gram", "name", "n"])
 
-    leads = texts.mapInArrow(leading, "gram long, name long")
-    common = written(leads.groupBy("gram").agg(F.min("name").alias("u"), F.max("name").alias("v")).where("u != v").select("gram", "u"), "shared-ngrams")
-    groups = connected_components(leads.join(common, "gram").select("u", F.col("name").alias("v")).where("u != v").distinct())
+    leads = texts.mapInArrow(leading, "gram long, name long, n int")
+    common = written(leads.groupBy("gram").agg(F.min("name").alias("u"), F.max("name").alias("v")).where("u != v").select("gram"), "shared-ngrams")
+    # Sizes that may link are of the same class or of neighbouring ones; range r has the classes r - 1 and r.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
+    ranges = F.explode(F.array(size_class, size_class + 1)).alias("range")
+    node = F.xxhash64("name", "range")
+    members = written(leads.join(common, "gram").select("gram", "name", "n").distinct().select("gram", "name", ranges).select("gram", "range", node.alias("v")), "ngram-members")
+    heads = members.groupBy("gram", "range").agg(F.min("v").alias("u"))
+    groups = connected_components(members.join(heads, ["gram", "range"]).where("u != v").select("u", "v").distinct())
 
     sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"), F.max("n_shingles").alias("n"))
     name = F.conv(F.substring(F.hex("set"), 1, 16), 16, -10).cast("long")
-    grouped = written(sets.withColumn("node", name).join(groups, "node").select("_doc", "component", "n"), "set-groups")
-    # Sizes that may link are of the same class or of neighbouring ones; range r of a group has the classes r - 1 and r.
-    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
-    ranged = grouped.select("*", F.explode(F.array(size_class, size_class + 1)).alias("range"))
-    parts = ranged.groupBy("component", "range").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    nodes = sets.select("_doc", "n", name.alias("name"), ranges).withColumn("node", node)
+    grouped = written(nodes.join(groups, "node").select("_doc", "component", "n"), "set-groups")
+    parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"))
     mine = F.expr("pmod(hash(_doc), parts)")
-    dealt = ranged.join(parts, ["component", "range"]).select(
-        F.col("_doc").alias("_id"), "component", "range",
+    dealt = grouped.join(parts, "component").select(
+        F.col("_doc").alias("_id"), "component",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, mine).alias("a"), F.greatest(p, mine).alias("b")))).alias("pair"))
-    held = texts.join(dealt, F.col("_doc") == F.col("_id")).select("component", "range", "pair.a", "pair.b", "_doc", "_text")
-    keys = ["component", "range", "a", "b"]
+    held = texts.join(dealt, F.col("_doc") == F.col("_id")).select("component", "pair.a", "pair.b", "_doc", "_text")
+    keys = ["component", "a", "b"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys, 1):
