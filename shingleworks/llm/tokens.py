@@ -9,11 +9,11 @@ is full, which bounds its memory and changes no result.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ KEPT_PIECES = 300_000
 # the characters with Unicode's White_Space property
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[^{SPACE}]+")
+CONTROLS = re.compile("[\x1c-\x1f]")
 SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
@@ -36,7 +37,9 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> object:
         if len(self) >= KEPT_PIECES:
             self.clear()
-        self[piece] = value = self.value(self.ids(piece))
+        # a mark behind a word is a pre-token of its own
+        known = piece[-1] in ".,;:!?" and piece[:-1].isalpha()
+        self[piece] = value = self[piece[:-1]] + self[piece[-1]] if known else self.value(self.ids(piece))
         return value
 
     def ids(self, piece: str) -> list[int]:
@@ -44,11 +47,18 @@ class Pieces(dict):
         if any(s in piece for s in self.special):
             return t.encode(piece, add_special_tokens=False).ids
         text = t.normalizer.normalize_str(piece) if t.normalizer else piece
+        if text.isascii() and text.isalpha():  # one pre-token, in which each byte stands for itself
+            return [token.id for token in t.model.tokenize(text)]
         return [token.id for part, _ in t.pre_tokenizer.pre_tokenize_str(text) for token in t.model.tokenize(part)]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _words(text: str) -> list[str]:
+    """Runs of other characters than white space; ``split`` also splits at four control characters."""
+    return WORDS.findall(text) if CONTROLS.search(text) else text.split()
 
 
 @lru_cache(maxsize=4)
@@ -93,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int, end_id: int, doc
                 part = batch.slice(begin, 500)
                 out = []
                 for row, t in enumerate(part["_text"]):
-                    ids = b"".join(map(known.__getitem__, WORDS.findall(t.as_py()))) + last
+                    ids = b"".join(map(known.__getitem__, _words(t.as_py()))) + last
                     out += [(row, i, at // 4, ids[at : at + 4 * longest]) for i, at in enumerate(range(0, len(ids), 4 * longest))]
                 row, piece, start, ids = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
