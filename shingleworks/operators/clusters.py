@@ -58,12 +58,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def duplicate_clusters(corpus: DataFrame, sketch: CorpusSketch | None = None) -> DataFrame:
     """``doc_id, cluster_id, cluster_size`` for every document with a near-duplicate edge."""
     sk = sketch or CorpusSketch(corpus)
-    edges = sk.near_duplicate_pairs().select(F.col("doc1").alias("u"), F.col("doc2").alias("v"))
-    comp = connected_components(edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    # Components link distinct shingle sets; documents join their set at the end, so equal ones need no edges.
+    comp = connected_components(sk.matched_set_pairs().select(F.col("sk1").alias("u"), F.col("sk2").alias("v")))
+    placed = sk.members.join(comp, F.col("set_key") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "set_key").alias("component")
     )
+    clusters = (
+        placed.groupBy("component")
+        .agg(F.min("doc_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+        .where(F.col("cluster_size") >= 2)
+    )
+    return placed.join(clusters, "component").select("doc_id", "cluster_id", F.col("cluster_size").cast("bigint"))
 
 
 def dedup_corpus(corpus: DataFrame) -> DataFrame:

@@ -33,14 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
-    the context).  Only when neither exists (a local run or a test) is a fresh
-    folder made and registered with the context.
+    the context).  When neither exists, a local
+    session gets a fresh temporary folder, and a cluster's raises an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="shingleworks-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

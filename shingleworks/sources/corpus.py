@@ -44,8 +44,10 @@ def decode_file_name(encoded: Column) -> Column:
 
 def decode_text(content: Column) -> Column:
     """Bytes to text: invalid UTF-8 dropped, CRLF and lone CR turned into LF."""
-    repaired = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\ufffd", "")
-    return normalize_newlines(repaired)
+    # Genuine U+FFFD characters step aside while invalid bytes become that character and go.
+    aside, mark = F.lit("\ufdd0"), F.lit("\ufffd")
+    valid = F.make_valid_utf8(F.replace(content.cast("string"), mark, aside))
+    return normalize_newlines(F.replace(F.replace(valid, mark, F.lit("")), aside, mark))
 
 
 def classify_listing(listing: DataFrame, folder: str) -> DataFrame:

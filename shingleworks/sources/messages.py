@@ -18,14 +18,31 @@ MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 )
 TOPIC = "documents"
-ID_TIME_PATTERN = "yyyyMMdd_HHmmss_SSSSSS"
-ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def utc_text(ts: Column, spark: SparkSession, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp(ts, zone), pattern)
+def utc_iso_text(ts: Column) -> Column:
+    """A timestamp as UTC text like ``2026-03-08T02:30:00.000000``.
+
+    It is built from the microseconds since 1970, so the session's time zone and
+    its clock changes have no part in it.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    rest = F.pmod(micros, F.lit(86_400_000_000))
+    second = F.floor(rest / 1_000_000)
+    clock = F.format_string("%02d:%02d:%02d.%06d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60, rest % 1_000_000)
+    return F.when(ts.isNotNull(), F.concat(F.date_add(F.lit("1970-01-01").cast("date"), day).cast("string"), F.lit("T"), clock))
+
+
+def utc_name_text(ts: Column) -> Column:
+    """The same moment as it stands in file names: ``20260308_023000_000000``."""
+    return F.translate(utc_iso_text(ts), "T.-:", "__")
+
+
+def parse_json(text: Column, spark: SparkSession) -> Column:
+    """JSON text as a VARIANT, or null; of a repeated key the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
 
 
 def _json_kind(v: Column) -> Column:
@@ -36,7 +53,7 @@ def parsed_messages(raw: DataFrame) -> DataFrame:
     """Every message with its parse: ``ok_utf8``, ``is_object``, ``text_kind``, ``doc_id``, ``text``."""
     value_text = raw["value"].cast("string")
     ok_utf8 = F.is_valid_utf8(value_text)
-    v = F.when(ok_utf8, F.try_parse_json(value_text))
+    v = F.when(ok_utf8, parse_json(value_text, raw.sparkSession))
     is_object = F.coalesce(_json_kind(v).startswith("OBJECT"), F.lit(False))
     text_v = F.try_variant_get(v, "$.text", "variant")
     text_kind = F.when(is_object, F.coalesce(_json_kind(text_v), F.lit("MISSING")))
@@ -62,10 +79,10 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     return p.where(F.col("text").isNotNull()).select("partition", "offset", "doc_id", "text")
 
 
-def _derived_id(spark: SparkSession) -> Column:
+def _derived_id() -> Column:
     return F.concat(
         F.lit("doc_"),
-        utc_text(F.col("timestamp"), spark, ID_TIME_PATTERN),
+        utc_name_text(F.col("timestamp")),
         F.lit("_"),
         F.col("partition").cast("string"),
         F.lit("_"),
@@ -75,10 +92,9 @@ def _derived_id(spark: SparkSession) -> Column:
 
 def clean_messages(raw: DataFrame) -> DataFrame:
     """Messages fit for the corpus: text stripped, blanks dropped, missing ids derived."""
-    spark = raw.sparkSession
     p = parsed_messages(raw).where(F.col("text").isNotNull())
     stripped = p.withColumn("text", strip_ws(F.col("text"))).where(F.length("text") > 0)
-    doc_id = F.when(F.col("doc_id").isNull() | (F.col("doc_id") == ""), _derived_id(spark)).otherwise(F.col("doc_id"))
+    doc_id = F.when(F.col("doc_id").isNull() | (F.col("doc_id") == ""), _derived_id()).otherwise(F.col("doc_id"))
     return stripped.select("partition", "offset", doc_id.alias("doc_id"), "text", "timestamp")
 
 
@@ -114,12 +130,11 @@ def message_redeliveries(raw: DataFrame) -> DataFrame:
 
 def encode_document_messages(saved: DataFrame) -> DataFrame:
     """JSON message values for saved documents ``request_id, item_no, file, text, received_at``."""
-    spark = saved.sparkSession
     body = F.struct(
         F.regexp_replace("file", r"\.txt$", "").alias("doc_id"),
         F.col("file").alias("filename"),
         F.col("text").alias("text"),
-        utc_text(F.col("received_at"), spark, ISO_PATTERN).alias("timestamp"),
+        utc_iso_text(F.col("received_at")).alias("timestamp"),
     )
     return saved.select("request_id", "item_no", F.to_json(body).alias("value"))
 
