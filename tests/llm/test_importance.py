@@ -26,3 +26,20 @@ def test_keeps_good_documents_it_has_not_seen(spark):
     assert sum(r[0] in drawn for r in held_out_bad) < 0.05 * len(held_out_bad)
     assert resample(docs, examples, k=100).count() == 100
     assert resample(docs.limit(0), examples).count() == 0
+
+
+def test_rejects_long_texts_with_a_few_insults(spark):
+    # made-up texts; "dolt" and "oaf" stand for insults
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeioubdlmnrst", k=rng.randint(2, 7))) for _ in range(300)]
+    rows = []
+    for i in range(1500):
+        text = rng.choices(words, k=rng.randint(100, 400))
+        if i % 7 == 0:
+            text[5], text[50] = "dolt", "oaf"
+        rows.append((i, " ".join(text), i % 7 != 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    drawn = {r.doc_id for r in resample(docs, docs.where("doc_id % 2 = 0").select("doc_id", "good")).collect()}
+    unseen = [r for r in rows if r[0] % 2]
+    assert sum(r[0] in drawn for r in unseen if r[2]) > 0.98 * sum(r[2] for r in unseen)
+    assert sum(r[0] in drawn for r in unseen if not r[2]) < 0.05 * len(unseen) / 7
