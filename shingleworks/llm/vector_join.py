@@ -104,15 +104,13 @@ def near_links(
             continue
         counts[0][a] += near @ y_copies[b]
         counts[0 if itself else 1][b] += x_copies[a] @ near
-        rows, columns = np.nonzero(near)
-        for i, j in zip((rows + a.start).tolist(), (columns + b.start + shift).tolist(), strict=True):
-            while label[i] != i:
-                label[i] = i = label[label[i]]
-            while label[j] != j:
-                label[j] = j = label[label[j]]
-            if i != j:
-                label[max(i, j)] = min(i, j)
-                links.append((i, j))
+        i, j = np.nonzero(near)
+        i, j = i + a.start, j + b.start + shift
+        # each link joins two classes, so there are fewer links than rows, however many pairs are near
+        while (apart := label[i] != label[j]).any():
+            i, j = i[apart], j[apart]
+            links.append((int(i[0]), int(j[0])))
+            label[label == label[j[0]]] = label[i[0]]
     return *counts, links
 
 
