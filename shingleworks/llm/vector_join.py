@@ -132,9 +132,15 @@ def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embe
     whole = (F.size("_x") > 0) & ~F.exists("_x", lambda v: v.isNull() | F.isnan(v)) & (large > 0) & (large < float("inf"))
     lengths = rows.where(whole).groupBy(F.size("_x").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     dims = lengths["n"] if lengths else 1
-    scaled = F.transform("_x", lambda v: v / large)
-    norm = F.sqrt(F.aggregate("_x", F.lit(0.0), lambda s, v: s + (v / large) * (v / large)))
-    usable = written(rows.where(whole & (F.size("_x") == dims) & F.col("_vec").isNotNull()).select("_vec", F.transform(scaled, lambda v: v / norm).alias("unit")).distinct(), "unit-vectors")
+
+    def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch["_x"], dims)
+            x = x / np.abs(x).max(axis=1, keepdims=True)  # so that no square overflows
+            yield pa.RecordBatch.from_arrays([batch["_vec"], _rows(x / np.linalg.norm(x, axis=1, keepdims=True))], ["_vec", "unit"])
+
+    whole_rows = rows.where(whole & (F.size("_x") == dims) & F.col("_vec").isNotNull())
+    usable = written(whole_rows.mapInArrow(to_units, f"_vec {id_type}, unit array<double>").distinct(), "unit-vectors")
     kinds = written(usable.groupBy("unit").agg(F.min("_vec").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-kinds")
 
     axes, epsilon = principal_axes(kinds, dims), math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
