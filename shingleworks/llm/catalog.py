@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shingleworks.llm.host_reputation import judge_urls, visible_words
+from shingleworks.llm.host_reputation import judge_urls, url_path
 from shingleworks.llm.importance import resample
 from shingleworks.llm.mixing import mix_sources
 from shingleworks.llm.packing import pack
@@ -24,7 +24,6 @@ from shingleworks.llm.warc import read_warc, write_warc
 from shingleworks.session import scratch_path, table_path
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
-LEAST_PAGE_WORDS = 100
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,10 +75,17 @@ def similar_document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block each page by URL rules, else by its host's share of pages with enough visible text."""
-    pages = _table(spark, tables_dir, "pages")
-    outcomes = pages.select("url", (visible_words(F.col("html")) >= LEAST_PAGE_WORDS).alias("good"))
-    return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict", "share")
+    """Allow or block each page by URL rules, else by its host's share of pages with good and harmless text.
+
+    The number that ends a page's path is the id of its document, whose label
+    tells the outcome.  Pages without a labelled document don't count.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = _table(spark, tables_dir, "labels").selectExpr("doc_id", "quality = 1 and toxic = 0 as good")
+    document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(\.\w+)?/?$", 1).try_cast("long")
+    labelled = pages.select("url", document.alias("doc_id")).join(labels, "doc_id").select("url", "good")
+    outcomes = pages.select("url", F.lit(None).cast("boolean").alias("good")).unionAll(labelled)  # lists all hosts
+    return judge_urls(pages, outcomes, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict", "share")
 
 
 def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from shingleworks.llm.catalog import page_verdicts
 from shingleworks.llm.host_reputation import host_reputation, judge_urls
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -38,3 +39,25 @@ def test_small_hosts_lean_on_their_domain(spark):
     assert all(r.low <= r.share <= r.high for r in share.values())
     verdicts = {r.host: r.verdict for r in judge_urls(outcomes, outcomes, [], least=0.7).collect()}
     assert verdicts["new.spam.net"] == verdicts["h2.spam.net"] == "block" and verdicts["new.fine.net"] == verdicts["h3.fine.net"] == "allow"
+
+
+def test_only_hosts_below_the_overall_share_are_blocked(spark):
+    # made-up outcomes: hosts that are alike, with 80 % of good pages, and a single poor one
+    alike = [(f"http://h{i}.{d}.net/", k % 5 > 0) for d in ("a", "b") for i in range(15) for k in range(10)]
+    poor = [("http://poor.a.net/", k % 10 == 0) for k in range(40)]
+    for rows, blocked in ((alike, set()), (alike + poor, {"poor.a.net"})):
+        outcomes = spark.createDataFrame([*rows, ("http://new.b.net/", None)], "url string, good boolean")
+        got = judge_urls(outcomes, outcomes, []).collect()
+        assert {r.host for r in got if r.verdict == "block"} == blocked
+        assert all(r.share is not None for r in got)
+
+
+def test_outcomes_come_from_labelled_documents(spark, tmp_path):
+    # made-up pages: all look the same, only the labels of their documents tell the hosts apart
+    ends = ["", ".html", "/", "?page=2&ref=x", "#top"]
+    pages = [(i, f"http://{'bad' if i % 4 == 0 else f'h{i % 4}'}.net/en/{i}{ends[i % 5]}", "<p>" + "word " * 200) for i in range(400)]
+    labels = [(i, int(i % 4 > 0 or i % 20 == 0), 0) for i in range(200)] + [(i, 1, int(i % 4 == 0)) for i in range(200, 300)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = page_verdicts(spark, str(tmp_path)).collect()
+    assert len(got) == 400 and {r.host for r in got if r.verdict == "block"} == {"bad.net"}
