@@ -12,6 +12,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from shingleworks.llm.tables import written
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 FEED = 1 << 16
+NEXT_VERSION = re.compile(re.escape(VERSION))
 NEXT = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 
 
@@ -77,18 +79,42 @@ def write_warc(pages: DataFrame, path: str, page: str = "page_id", url: str = "u
     lines.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).option("compression", "none").text(path)
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends; raises ``ValueError`` when it is damaged."""
-    stream, parts, fed = zlib.decompressobj(31), [], at
-    try:
-        while not stream.eof and fed < len(data):
-            parts.append(stream.decompress(data[fed : fed + FEED]))
-            fed += FEED
-    except zlib.error as e:
-        raise ValueError(f"gzip: {e}") from e
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends, and its damage, up to which the content then goes."""
+    stream, parts, fed, step, damage = zlib.decompressobj(31), [], at, FEED, None
+    while not stream.eof and fed < len(data):
+        before = stream.copy()
+        try:
+            parts.append(stream.decompress(data[fed : fed + step]))
+            fed += step
+        except zlib.error as e:
+            # the failed call gives nothing back, so smaller steps lead up to the damage
+            damage = f"gzip: {e}"
+            if step == 1:
+                break
+            stream, step = before, step // 16
     if not stream.eof:
-        raise ValueError("gzip: member is cut off")
-    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data)
+        damage = damage or "gzip: member is cut off"
+    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data), damage
+
+
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """Like ``_inflate``, but a damaged member ends with its last valid record; raises ``ValueError`` when it has none.
+
+    A single record that fills a damaged member is the damaged one.
+    """
+    content, end, damage = _inflate(data, at)
+    if damage:
+        valid = [(start, stop) for start, stop, fields, _ in salvage(content, packed=False) if fields]
+        if not valid or valid == [(0, len(content))]:
+            raise ValueError(damage)
+        content = content[: valid[-1][1]]
+        # The decoder may have run on into the next member, so the end is sought anew.
+        # It stops before the record's closing line ends, as it looks ahead.
+        stream = zlib.decompressobj(31)
+        stream.decompress(data[at:], len(content) - 4)
+        end = len(data) - len(stream.unconsumed_tail)
+    return content, end, damage
 
 
 def _parse(data: bytes | memoryview, at: int) -> tuple[dict[str, str], bytes, int]:
@@ -113,39 +139,42 @@ def _parse(data: bytes | memoryview, at: int) -> tuple[dict[str, str], bytes, in
     return fields, payload, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
     """``(start, end, fields, payload)`` of each valid record and ``(start, end, None, reason)`` of each gap.
 
     After a failed check the reader tries every later gzip member or version
-    line until a record is valid again.
+    line until a record is valid again.  All records and gaps inside a gzip
+    member have its start and end.  Without ``packed``, no member is inflated.
     """
     view, at, gap, reason = memoryview(data), 0, None, ""
-    while at < len(view):
+    while at < len(data):
+        damage = None
         try:
-            if view[at : at + 3] == MEMBER:
-                content, end = _inflate(view, at)
-                if content:
-                    fields, payload, inner = _parse(content, 0)
-                    if inner != len(content):
-                        raise ValueError("member holds more than a record")
-                else:
-                    fields = payload = None
+            if packed and data[at : at + 3] == MEMBER:
+                content, end, damage = _member(view, at)
+                inside = salvage(content, packed=False)
+                first = list(islice(inside, 2))  # a gap is followed by a record, if there is any
+                if first and not any(fields for _, _, fields, _ in first):
+                    raise ValueError(first[0][3])
+                found = ((at, end, f, p if f else f"{p} (bytes {a} to {b} of the inflated member)") for a, b, f, p in chain(first, inside))
             else:
-                fields, payload, end = _parse(view, at)
+                fields, payload, end = _parse(data, at)
+                found = [(at, end, fields, payload)]
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
-            found = NEXT.search(data, at + 1)
-            at = found.start() if found else len(view)
+            following = (NEXT if packed else NEXT_VERSION).search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at, None, reason
             gap = None
-        if fields is not None:
-            yield at, end, fields, payload
+        yield from found
         at = end
+        if damage:
+            gap, reason = at, damage
     if gap is not None:
-        yield gap, len(view), None, reason
+        yield gap, len(data), None, reason
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -153,8 +182,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
     Columns: ``file, start, end, problem, record_type, record_id, url,
     refers_to, payload_digest, payload_bytes, payload``.  A revisit's digest
-    and size are those of the full payload.  A file is read as one row, so
-    files should be of moderate size.
+    and size are those of the full payload.  A gzip member may hold any number
+    of records; they all have its ``start`` and ``end``.  A file is read as one
+    row, so files should be of moderate size, also when inflated.
     """
     names = ["file", "start", "end", "problem", "record_type", "record_id", "url", "refers_to", "payload_digest", "payload_bytes", "payload"]
     types = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 6, pa.int64(), pa.binary()]

@@ -4,6 +4,8 @@ import base64
 import random
 from pathlib import Path
 
+import pytest
+
 from shingleworks.llm.warc import read_warc, record, salvage, write_warc
 
 
@@ -47,3 +49,33 @@ def test_salvage_after_damage():
         middle = start + len(broken) + len(parts[3]) // 2
         assert gaps == [(0, 4), (start, middle), (middle + len(parts[4]), middle + len(parts[4]) + 2), (len(data) - len(parts[8]) + 3, len(data))]
         assert [s for s, *_ in found] == [0, *[e for _, e, *_ in found[:-1]]]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_members_of_several_records(spark, tmp_path, level):
+    """Files compressed as a whole, some deliberately damaged, made up for the test."""
+    rng = random.Random(3)
+    records = [record(i, None, rng.randbytes(3000), None, "d") for i in range(60)]
+
+    def ids(data):
+        return [int(f["warc-record-id"][10:-1]) for _, _, f, _ in salvage(data) if f]
+
+    whole = gzip.compress(b"".join(records), level)
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    rows = read_warc(spark, str(tmp_path)).collect()
+    assert [r.record_id for r in rows] == [f"<urn:page:{i}>" for i in range(60)] and not any(r.problem for r in rows)
+    assert {(r.start, r.end) for r in rows} == {(0, len(whole))}
+
+    one_bad = gzip.compress(b"".join([*records[:7], records[7][:900], *records[8:]]), level)
+    assert ids(one_bad) == [i for i in range(60) if i != 7]
+    assert [(s, e) for s, e, f, _ in salvage(one_bad) if f is None] == [(0, len(one_bad))]
+
+    half, last = len(whole) // 2, gzip.compress(record(99, None, b"last", None, "d"))
+    got = ids(whole[:half] + last)
+    assert got[-1] == 99 and got[:-1] == list(range(len(got) - 1)) and len(got) > 28
+    checksum = whole[:-8] + bytes(4) + whole[-4:]
+    assert ids(checksum + last) == [*range(60), 99]
+    assert [r for *_, f, r in salvage(checksum + last) if f is None] == ["gzip: Error -3 while decompressing data: incorrect data check"]
+    flipped = whole[:half] + bytes(b ^ 255 for b in whole[half : half + 40]) + whole[half + 40 :]
+    got = ids(flipped + last)
+    assert got[-1] == 99 and got[:28] == list(range(28)) and len(set(got)) == len(got)
