@@ -117,20 +117,20 @@ def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
     return content, end, damage
 
 
-def _parse(data: bytes | memoryview, at: int) -> tuple[dict[str, str], bytes, int]:
+def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     """Header fields, payload and end of the record at ``at``; raises ``ValueError`` when a check fails."""
-    head_end = bytes(data[at : at + FEED]).find(b"\r\n\r\n")
-    if head_end < 0 or bytes(data[at : at + len(VERSION)]) != VERSION:
+    head_end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if head_end < 0:
         raise ValueError("no record header")
-    lines = bytes(data[at : at + head_end]).decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
-    begin = at + head_end + 4
+    begin = head_end + 4
     end = begin + int(fields["content-length"])
-    if bytes(data[end : end + 4]) != b"\r\n\r\n":
+    if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
-    http, _, payload = bytes(data[begin:end]).partition(b"\r\n\r\n")
+    http, _, payload = data[begin:end].partition(b"\r\n\r\n")
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if fields.get("warc-type") == "response" and digest and digest != payload_digest(payload):
         raise ValueError("payload does not match its digest")

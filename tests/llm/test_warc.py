@@ -79,3 +79,10 @@ def test_members_of_several_records(spark, tmp_path, level):
     flipped = whole[:half] + bytes(b ^ 255 for b in whole[half : half + 40]) + whole[half + 40 :]
     got = ids(flipped + last)
     assert got[-1] == 99 and got[:28] == list(range(28)) and len(set(got)) == len(got)
+
+
+def test_headers_of_any_length():
+    url = "http://h/" + "a" * 200_000
+    data = record(1, url, b"page", None, "d")
+    for packed in (data, gzip.compress(data)):
+        assert [(f["warc-target-uri"], payload) for _, _, f, payload in salvage(packed)] == [(url, b"page")]
