@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,24 +115,9 @@ def near_links(
     return *counts, links
 
 
-def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embedding", cosine: float = 0.95, interval: int = 4096) -> DataFrame:
-    """``vec, n_links, component_id, kept``: one row for each vector id.
-
-    Two vectors link when their cosine, in double precision, is ``cosine`` or
-    more.  ``n_links`` counts the other vectors linked to one, ``component_id``
-    is the smallest id that links reach, and ``kept`` marks that vector.
-    Vectors that are null, empty or zero, hold null, infinite or NaN
-    components, or are not of the most frequent length link with nothing.
-    Equal vectors are compared once.  Rows that share an id and vector are one
-    vector; those that share only the id count their links together.
-    ``interval`` bounds the vectors of one side of a task.
-    """
-    rows = vectors.select(F.col(vec).alias("_vec"), F.col(embedding).cast("array<double>").alias("_x"))
+def _compare_vectors(rows: DataFrame, dims: int, cosine: float, interval: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Unit vectors, distinct vectors and links of the vectors ``_vec, _x``, which all have ``dims`` components."""
     id_type = rows.schema["_vec"].dataType.simpleString()
-    large = F.array_max(F.transform("_x", F.abs))
-    whole = (F.size("_x") > 0) & ~F.exists("_x", lambda v: v.isNull() | F.isnan(v)) & (large > 0) & (large < float("inf"))
-    lengths = rows.where(whole).groupBy(F.size("_x").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    dims = lengths["n"] if lengths else 1
 
     def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,8 +125,7 @@ def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embe
             x = x / np.abs(x).max(axis=1, keepdims=True)  # so that no square overflows
             yield pa.RecordBatch.from_arrays([batch["_vec"], _rows(x / np.linalg.norm(x, axis=1, keepdims=True))], ["_vec", "unit"])
 
-    whole_rows = rows.where(whole & (F.size("_x") == dims) & F.col("_vec").isNotNull())
-    usable = written(whole_rows.mapInArrow(to_units, f"_vec {id_type}, unit array<double>").distinct(), "unit-vectors")
+    usable = written(rows.mapInArrow(to_units, f"_vec {id_type}, unit array<double>").distinct(), "unit-vectors")
     kinds = written(usable.groupBy("unit").agg(F.min("_vec").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-kinds")
 
     axes, epsilon = principal_axes(kinds, dims), math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
@@ -164,7 +149,7 @@ def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embe
         apart = np.maximum(0, np.maximum(low[i] - high[i:], low[i:] - high[i]))
         pairs += [(int(names[i]), int(names[i + j])) for j in np.flatnonzero(np.linalg.norm(apart, axis=1) <= epsilon)]
     sides = [(p, a, b, a) for p, (a, b) in enumerate(pairs)] + [(p, a, b, b) for p, (a, b) in enumerate(pairs) if a != b]
-    tasks = vectors.sparkSession.createDataFrame(sides, "pair long, a long, b long, interval long")
+    tasks = rows.sparkSession.createDataFrame(sides, "pair long, a long, b long, interval long")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["pair"], 1):
@@ -187,10 +172,33 @@ def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embe
     found = written(
         cut.join(tasks, "interval").repartition("pair").sortWithinPartitions("pair", "interval", "first")
         .mapInArrow(compare, f"u {id_type}, n long, v {id_type}"), "vector-links")
+    return tuple(t.withColumn("dims", F.lit(dims)) for t in (usable, kinds, found))
+
+
+def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embedding", cosine: float = 0.95, interval: int = 4096) -> DataFrame:
+    """``vec, n_links, component_id, kept``: one row for each vector id.
+
+    Two vectors link when their cosine, in double precision, is ``cosine`` or
+    more.  ``n_links`` counts the other vectors linked to one, ``component_id``
+    is the smallest id that links reach, and ``kept`` marks that vector.
+    Only vectors of the same length link, and those that are null, empty or
+    zero or hold null, infinite or NaN components link with nothing.
+    Equal vectors are compared once.  Rows that share an id and vector are one
+    vector; those that share only the id count their links together.
+    ``interval`` bounds the vectors of one side of a task.
+    """
+    rows = vectors.select(F.col(vec).alias("_vec"), F.col(embedding).cast("array<double>").alias("_x"))
+    large = F.array_max(F.transform("_x", F.abs))
+    whole = (F.size("_x") > 0) & ~F.exists("_x", lambda v: v.isNull() | F.isnan(v)) & (large > 0) & (large < float("inf"))
+    whole_rows = rows.where(whole & F.col("_vec").isNotNull())
+    lengths = sorted(r["n"] for r in whole_rows.groupBy(F.size("_x").alias("n")).agg(F.lit(1)).collect()) or [1]
+    compared = [_compare_vectors(whole_rows.where(F.size("_x") == dims), dims, cosine, interval) for dims in lengths]
+    usable, kinds, found = (reduce(DataFrame.unionAll, tables) for tables in zip(*compared, strict=True))
+
     links = found.where("v is not null").groupBy("u", "v").agg(F.lit(1)).select("u", "v")
     classes = connected_components(links)
-    linked = found.where("v is null").groupBy(F.col("u").alias("first")).agg(F.sum("n").alias("n"))
-    by_kind = kinds.join(linked, "first").join(classes, F.col("first") == F.col("node"), "left").select(
+    linked = found.where("v is null").groupBy("dims", F.col("u").alias("first")).agg(F.sum("n").alias("n"))
+    by_kind = kinds.join(linked, ["dims", "first"]).join(classes, F.col("first") == F.col("node"), "left").select(
         "unit", (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     result = usable.join(by_kind, "unit").groupBy("_vec").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     everyone = rows.groupBy("_vec").agg(F.lit(1)).select(F.col("_vec").alias("_id"))

@@ -42,3 +42,11 @@ def test_equals_brute_force(spark, interval):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_each_length_is_compared(spark):
+    rows = [(i, [1.0, float(i % 3), 0.0, 2.0]) for i in range(9)] + [(20 + i, [1.0, 5.0 * (i % 2)]) for i in range(4)] + [(30, [1.0, 0.0, 0.0])]
+    rows += [(22, [1.0, 0.0, 0.0, 2.0])]  # one id with vectors of two lengths
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), cosine=0.99).collect()}
+    assert {i: r.n_links for i, r in got.items()} == {i: 3 if i % 3 == 0 else 2 for i in range(9)} | {20: 1, 21: 1, 22: 4, 23: 1, 30: 0}
+    assert [got[i].component_id for i in (*range(9), 21, 23, 30)] == [*[0, 1, 2] * 3, 21, 21, 30]
