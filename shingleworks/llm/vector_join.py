@@ -9,7 +9,7 @@
    further apart than epsilon can't hold a near pair and is skipped; what is
    left at the end is compared exactly.
 
-Only one box for each interval reaches the driver.
+The boxes and the pairs of intervals stay in tables; neither reaches the driver.
 """
 
 from __future__ import annotations
@@ -141,20 +141,20 @@ def _compare_vectors(rows: DataFrame, dims: int, cosine: float, interval: int) -
     ranked = global_rank(placed, [F.col("cell"), F.col("first")])
     cut = written(ranked.select("first", "copies", "at", F.floor((F.col("rank") - 1) / interval).alias("interval")), "grid-order")
     edges = [f(F.col("at")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(n_axes)]
-    boxes = sorted(cut.groupBy("interval").agg(*edges).collect())
-    names = np.array([b[0] for b in boxes], np.int64)
-    low, high = (np.array([b[s : s + n_axes] for b in boxes], float).reshape(-1, n_axes) for s in (1, 1 + n_axes))
-    pairs = []
-    for i in range(len(boxes)):
-        apart = np.maximum(0, np.maximum(low[i] - high[i:], low[i:] - high[i]))
-        pairs += [(int(names[i]), int(names[i + j])) for j in np.flatnonzero(np.linalg.norm(apart, axis=1) <= epsilon)]
-    sides = [(p, a, b, a) for p, (a, b) in enumerate(pairs)] + [(p, a, b, b) for p, (a, b) in enumerate(pairs) if a != b]
-    tasks = rows.sparkSession.createDataFrame(sides, "pair long, a long, b long, interval long")
+    boxes = written(cut.groupBy("interval").agg(*edges), "interval-boxes")
+    one, other = (boxes.select([F.col(c).alias(f"{side}_{c}") for c in boxes.columns]) for side in "ab")
+    apart = [F.greatest(F.lit(0.0), F.col(f"a_low{i}") - F.col(f"b_high{i}"), F.col(f"b_low{i}") - F.col(f"a_high{i}")) for i in range(n_axes)]
+    near = F.sqrt(sum(gap * gap for gap in apart)) <= epsilon
+    pairs = written(
+        one.repartition(rows.sparkSession.sparkContext.defaultParallelism, "a_interval")
+        .join(other, (F.col("a_interval") <= F.col("b_interval")) & near).select(F.col("a_interval").alias("a"), F.col("b_interval").alias("b")),
+        "interval-pairs")
+    tasks = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("interval"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["pair"], 1):
-            numbers = table["pair"].to_numpy()
-            borders = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), table.num_rows]
+        for table in whole_groups(batches, ["a", "b"], 1):
+            a, b = table["a"].to_numpy(), table["b"].to_numpy()
+            borders = [0, *(np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1).tolist(), table.num_rows]
             for begin, end in zip(borders[:-1], borders[1:], strict=True):
                 part = table.slice(begin, end - begin)
                 at, copies = _matrix(part["at"], dims), part["copies"].to_numpy()
@@ -170,7 +170,7 @@ def _compare_vectors(rows: DataFrame, dims: int, cosine: float, interval: int) -
                     yield pa.RecordBatch.from_arrays([u, pa.nulls(len(u), pa.int64()), v], ["u", "n", "v"])
 
     found = written(
-        cut.join(tasks, "interval").repartition("pair").sortWithinPartitions("pair", "interval", "first")
+        cut.join(tasks, "interval").repartition("a", "b").sortWithinPartitions("a", "b", "interval", "first")
         .mapInArrow(compare, f"u {id_type}, n long, v {id_type}"), "vector-links")
     return tuple(t.withColumn("dims", F.lit(dims)) for t in (usable, kinds, found))
 

@@ -50,3 +50,12 @@ def test_each_length_is_compared(spark):
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), cosine=0.99).collect()}
     assert {i: r.n_links for i, r in got.items()} == {i: 3 if i % 3 == 0 else 2 for i in range(9)} | {20: 1, 21: 1, 22: 4, 23: 1, 30: 0}
     assert [got[i].component_id for i in (*range(9), 21, 23, 30)] == [*[0, 1, 2] * 3, 21, 21, 30]
+
+
+def test_interval_pairs_stay_off_the_driver(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a table was built from rows on the driver")
+
+    table = spark.range(300).selectExpr("id as vec_id", "array(cos(id), sin(id), 0.1D) as embedding").localCheckpoint()
+    monkeypatch.setattr(type(spark), "createDataFrame", refuse)
+    assert near_vectors(table, cosine=0.999, interval=20).where("n_links > 0").count() == 300
