@@ -231,7 +231,7 @@ def distance_join(spark, tables_dir):
 
 
 def word_overlap_batch_run(spark, tables_dir):
-    """Line pairs across files by bag-of-words MinHash, written as one CSV, best first."""
+    """Line pairs across files by bag-of-words MinHash, written as one CSV folder, best first."""
     return batch_jobs.word_overlap_batch_run(corpus(spark, tables_dir), scratch_path(spark, "word_overlap"))
 
 
