@@ -26,7 +26,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def corpus_df(spark, rows):
-    return spark.createDataFrame(rows, "doc_id string, text string")

@@ -1,7 +1,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import corpus_df
+from plain_python import corpus_df
 from plain_python import exact_pairs, near_duplicates
 from shingleworks.operators.similarity import CorpusSketch
 

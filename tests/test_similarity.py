@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from conftest import corpus_df
+from plain_python import corpus_df
 from golden import golden_rows
 from plain_python import exact_pairs, near_duplicates
 from shingleworks.functions.sketch import check_banding

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import corpus_df
+from plain_python import corpus_df
 from shingleworks.functions.sketch import band_keys, minhash_signature
 from shingleworks.functions.text import STOP_WORDS, shingles
 from shingleworks.operators.similarity import content_tokens, shingle_sets, tokenize
