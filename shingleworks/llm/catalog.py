@@ -15,6 +15,7 @@ from shingleworks.llm.host_reputation import judge_urls, url_path
 from shingleworks.llm.importance import resample
 from shingleworks.llm.mixing import mix_sources
 from shingleworks.llm.packing import pack
+from shingleworks.llm.page_text import page_text
 from shingleworks.llm.piecewise_hash import fingerprint_edits
 from shingleworks.llm.repeats import remove_repeats
 from shingleworks.llm.set_join import similar_documents
@@ -114,3 +115,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str, documents: DataFrame
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piecewise hashes of all documents, of edited copies and their likeness."""
     return fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts, forms and reader comments."""
+    pages = _table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", page_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
