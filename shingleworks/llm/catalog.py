@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shingleworks.llm.alignment import align_tokens
 from shingleworks.llm.host_reputation import judge_urls, url_path
 from shingleworks.llm.importance import resample
 from shingleworks.llm.mixing import mix_sources
@@ -121,3 +122,8 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices, adverts, forms and reader comments."""
     pages = _table(spark, tables_dir, "pages")
     return pages.select("page_id", "url", page_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in each document."""
+    return align_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
