@@ -64,3 +64,24 @@ def self_pairs(
     pairs = left.join(right, keys).where((F.col(f"{item_col}1") < F.col(f"{item_col}2")) & in_cell)
     out = groups + [f"{item_col}1", f"{item_col}2"] + [f"{c}{s}" for s in ("1", "2") for c in carry]
     return pairs.select(*out)
+
+
+def cross_pairs(left: DataFrame, right: DataFrame, group_cols: Sequence[str], block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The inner join of two tables on ``group_cols``, with large groups cut into cells of their own.
+
+    A group with more than ``block_size`` rows on a side is cut into blocks
+    there, and each pair of a left and a right block is a join key.  The tables
+    must share no other column names.
+    """
+    groups = list(group_cols)
+
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*groups).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias(name))
+
+    blocks = sizes(left, "_left_blocks").join(sizes(right, "_right_blocks"), groups)
+
+    def cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = side.join(blocks, groups).withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_blocks")).cast("int"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))).drop("_left_blocks", "_right_blocks")
+
+    return cells(left, "_left", "_right").join(cells(right, "_right", "_left"), [*groups, "_left", "_right"]).drop("_left", "_right")

@@ -33,7 +33,7 @@ from shingleworks.functions.sketch import (
     set_fingerprint,
 )
 from shingleworks.functions.text import STOP_WORDS, TOKEN_PATTERN, remove_stop_words, require_string, shingles, tokens
-from shingleworks.operators.pairing import DEFAULT_BLOCK_SIZE, self_pairs
+from shingleworks.operators.pairing import DEFAULT_BLOCK_SIZE, cross_pairs, self_pairs
 from shingleworks.session import spread
 
 EPS = 1e-9
@@ -74,6 +74,7 @@ class CorpusSketch:
         block_size: int = DEFAULT_BLOCK_SIZE,
         persist: bool = True,
         from_scan: bool = True,
+        drop_empty: bool = False,
     ) -> None:
         require_string(corpus, "text")
         check_num_hash(num_hash)
@@ -87,7 +88,8 @@ class CorpusSketch:
         # one built by joins or aggregations is already spread by its shuffle.
         source = spread(corpus, "doc_id") if from_scan else corpus
         docs = shingle_sets(source, k).withColumn("set_key", set_fingerprint(F.col("shingles")))
-        self.docs = self._keep(docs)
+        # Documents without shingles count as equal to each other unless they are dropped.
+        self.docs = self._keep(docs.where("n_shingles > 0") if drop_empty else docs)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
@@ -181,8 +183,8 @@ class CorpusSketch:
         return scored.where(F.col("similarity") >= F.lit(threshold))
 
     def near_duplicate_pairs(self, bands: int = 10, rows: int = 5, threshold: float = 0.5) -> DataFrame:
-        """Banded candidates confirmed by exact Jaccard ``>= threshold``."""
-        check_threshold(threshold)
+        """Banded candidates confirmed by exact Jaccard ``>= threshold``; 0 keeps every candidate."""
+        check_threshold(threshold, least=0)
         matched = self.expand(self.matched_set_pairs(bands, rows, threshold), "similarity")
         return matched.unionByName(self.equal_set_pairs().withColumn("similarity", F.lit(1.0)))
 
@@ -231,17 +233,17 @@ class CorpusSketch:
                 self.__dict__[name].unpersist()
 
 
-def check_threshold(threshold: float) -> None:
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must satisfy 0 < t <= 1")
+def check_threshold(threshold: float, least: float = EPS) -> None:
+    if not least <= threshold <= 1:
+        raise ValueError(f"threshold must lie between {least} and 1")
 
 
 def near_duplicate_pairs(
-    corpus: DataFrame, k: int = 2, num_hash: int = 50, bands: int = 10, rows: int = 5, threshold: float = 0.5
+    corpus: DataFrame, k: int = 2, num_hash: int = 50, bands: int = 10, rows: int = 5, threshold: float = 0.5, drop_empty: bool = False
 ) -> DataFrame:
     """The flagship join: MinHash-banded candidates confirmed by exact Jaccard."""
     check_banding(bands, rows, num_hash)
-    return CorpusSketch(corpus, k, num_hash).near_duplicate_pairs(bands, rows, threshold)
+    return CorpusSketch(corpus, k, num_hash, drop_empty=drop_empty).near_duplicate_pairs(bands, rows, threshold)
 
 
 def score_pairs(corpus: DataFrame, pairs: DataFrame, k: int = 2) -> DataFrame:
@@ -286,7 +288,7 @@ def cross_matches(
     check_threshold(threshold)
     lb = left.set_bands(bands, rows).select(F.col("set_key").alias("lk"), "band", "band_key")
     rb = right.set_bands(bands, rows).select(F.col("set_key").alias("rk"), "band", "band_key")
-    cand = lb.join(rb, ["band", "band_key"]).select("lk", "rk").distinct()
+    cand = cross_pairs(lb, rb, ["band", "band_key"]).select("lk", "rk").distinct()
     ls = left.sets.select(F.col("set_key").alias("lk"), F.col("n_shingles").alias("n1"), F.col("shingles").alias("s1"))
     rs = right.sets.select(F.col("set_key").alias("rk"), F.col("n_shingles").alias("n2"), F.col("shingles").alias("s2"))
     scored = cand.join(ls, "lk").join(rs, "rk").select(
@@ -306,37 +308,3 @@ def query_text_matches(corpus: DataFrame, q: str, threshold: float = 0.5) -> Dat
     probe = spark.createDataFrame([(QUERY_DOC_ID, q)], "doc_id string, text string")
     matches = cross_matches(CorpusSketch(probe, persist=False), CorpusSketch(corpus), threshold=threshold)
     return matches.select(F.col("right_id").alias("doc_id"), "similarity")
-
-
-def incremental_matches(old: DataFrame, new: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Near-duplicate pairs of the merged corpus that involve at least one new document.
-
-    ``new`` replaces documents of ``old`` with the same id.  Old-with-old pairs
-    are never formed: candidates come from the new sets' bands joined with all
-    bands, and equal-set pairs from new members joined with all members.
-    """
-    merged = old.join(new.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text").unionByName(
-        new.select("doc_id", "text")
-    )
-    sk = CorpusSketch(merged, from_scan=False)
-    flagged = sk.members.join(new.select("doc_id").withColumn("is_new", F.lit(True)), "doc_id", "left").fillna(
-        False, subset=["is_new"]
-    )
-    new_sets = flagged.where("is_new").select("set_key").distinct()
-    bands = sk.set_bands()
-    nb = bands.join(new_sets, "set_key").select(F.col("set_key").alias("a"), "band", "band_key")
-    ab = bands.select(F.col("set_key").alias("b"), "band", "band_key")
-    cand = nb.join(ab, ["band", "band_key"]).where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("sk1"), F.greatest("a", "b").alias("sk2")
-    ).distinct()
-    scored = sk.score_set_pairs(cand).where(F.col("similarity") >= F.lit(threshold))
-    cross = sk.expand(scored, "similarity")
-    fresh = flagged.where("is_new").select(F.col("set_key"), F.col("doc_id").alias("n"))
-    equal = fresh.join(flagged.select("set_key", F.col("doc_id").alias("o")), "set_key").where(
-        F.col("n") != F.col("o")
-    ).select(F.least("n", "o").alias("doc1"), F.greatest("n", "o").alias("doc2"), F.lit(1.0).alias("similarity"))
-    news = new.select(F.col("doc_id").alias("_n"))
-    touched = cross.join(news, cross.doc1 == news._n, "left_semi").unionByName(
-        cross.join(news, cross.doc2 == news._n, "left_semi")
-    )
-    return touched.unionByName(equal).distinct()

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from shingleworks.operators import bag_of_words as bow
 from shingleworks.operators import clusters, evaluation, explore
 from shingleworks.operators import similarity as sim
+from shingleworks.operators.containment import contained_documents as find_contained
+from shingleworks.operators.revisions import audit_pairs
+from shingleworks.operators.revisions import document_revisions as compare_revisions
+from shingleworks.operators.stored_corpus import build_index, match_arrivals
 from shingleworks.plans import batch_jobs
-from shingleworks.session import scratch_path, table_path
+from shingleworks.session import scratch_path, spread, table_path
 from shingleworks.sources import corpus as corpus_src
 from shingleworks.sources import messages as msg
 from shingleworks.sources import pairs as pair_src
@@ -182,6 +186,11 @@ def hashed_term_vectors(spark, tables_dir):
     return bow.hashed_term_vectors(corpus(spark, tables_dir))
 
 
+def vector_minhash(spark, tables_dir):
+    """The MinHash values (5 tables) of each document's hashed words, on which the bag-of-words joins work."""
+    return bow.vector_minhash(corpus(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- joins
 
 
@@ -200,6 +209,11 @@ def near_duplicate_pairs(spark, tables_dir):
     return sim.near_duplicate_pairs(corpus(spark, tables_dir))
 
 
+def near_duplicate_pairs_at(spark, tables_dir, threshold: float = 0.8):
+    """Near-duplicate pairs at a similarity threshold of the user's choice."""
+    return sim.near_duplicate_pairs(corpus(spark, tables_dir), threshold=threshold)
+
+
 def near_duplicate_run(spark, tables_dir):
     """The batch job: pairs CSV and Parquet, text report and counters written; pairs returned."""
     return batch_jobs.near_duplicate_run(corpus(spark, tables_dir), scratch_path(spark, "near_duplicate_run"))
@@ -245,7 +259,23 @@ def latest_message_documents(spark, tables_dir):
 
 def incremental_matches(spark, tables_dir):
     """Near-duplicate pairs that involve a newly arrived document, without old-with-old work."""
-    return sim.incremental_matches(corpus(spark, tables_dir), latest_message_documents(spark, tables_dir))
+    stored = build_index(spread(corpus(spark, tables_dir), "doc_id"), scratch_path(spark, "incremental_matches"))
+    return match_arrivals(stored, latest_message_documents(spark, tables_dir))
+
+
+def contained_documents(spark, tables_dir, containment: float = 0.8):
+    """Documents of which a much longer one has at least 80% of the shingles, such as excerpts and quoted reports."""
+    return find_contained(corpus(spark, tables_dir), containment)
+
+
+def document_revisions(spark, tables_dir):
+    """How much each message changed its document, so that consumers can skip edits that change nothing."""
+    return compare_revisions(msg.clean_messages(spread(messages(spark, tables_dir))))
+
+
+def stored_pair_audit(spark, tables_dir):
+    """Each cleaned stored pair against today's corpus: missing documents and outdated scores."""
+    return audit_pairs(explore.export_cleanup(stored_pairs(spark, tables_dir)), corpus(spark, tables_dir))
 
 
 def upload_near_duplicates(spark, tables_dir):

@@ -128,15 +128,15 @@ def message_redeliveries(raw: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select("value_md5", "doc_id", "copies", "first_seen")
 
 
-def encode_document_messages(saved: DataFrame) -> DataFrame:
-    """JSON message values for saved documents ``request_id, item_no, file, text, received_at``."""
+def encode_document_messages(saved: DataFrame, *keep: str) -> DataFrame:
+    """JSON message values for saved documents ``request_id, item_no, file, text, received_at``; ``keep`` names more columns."""
     body = F.struct(
         F.regexp_replace("file", r"\.txt$", "").alias("doc_id"),
         F.col("file").alias("filename"),
         F.col("text").alias("text"),
         utc_iso_text(F.col("received_at")).alias("timestamp"),
     )
-    return saved.select("request_id", "item_no", F.to_json(body).alias("value"))
+    return saved.select("request_id", "item_no", *keep, F.to_json(body).alias("value"))
 
 
 def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:

@@ -4,15 +4,16 @@ from pyspark.sql import functions as F
 
 from shingleworks.operators.clusters import dedup_corpus, duplicate_clusters
 from shingleworks.operators.corpus_merge import corpus_upsert
-from shingleworks.operators.similarity import CorpusSketch, incremental_matches, near_duplicate_pairs
+from shingleworks.operators.similarity import CorpusSketch, near_duplicate_pairs
+from shingleworks.operators.stored_corpus import build_index, match_arrivals
 from shingleworks.plans import catalog
 
 
-def test_incremental_matches_decompose_the_merged_result(spark, data_dir):
+def test_incremental_matches_decompose_the_merged_result(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
     old = catalog.corpus(spark, folder).select("doc_id", "text")
     new = catalog.latest_message_documents(spark, folder)
-    inc = {(r.doc1, r.doc2): r.similarity for r in incremental_matches(old, new).collect()}
+    inc = {(r.doc1, r.doc2): r.similarity for r in match_arrivals(build_index(old, str(tmp_path)), new).collect()}
     untouched = old.join(new.select("doc_id"), "doc_id", "left_anti")
     merged = untouched.unionByName(new)
     whole = {(r.doc1, r.doc2): r.similarity for r in near_duplicate_pairs(merged).collect()}
