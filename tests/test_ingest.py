@@ -56,6 +56,13 @@ def test_invented_names_and_messages(spark):
     assert value == {"doc_id": name[:-4], "filename": name, "text": "hello", "timestamp": "2026-03-01T12:00:00.123456"}
 
 
+def test_stored_names_follow_the_path(spark):
+    names = {"folder/": "folder.txt", "a/b.md/.": "b.md.txt", "a//b/./": "b.txt", "./": None, "a\\b": "a\\b.txt", "x/ y.TXT ": "y.TXT", "/ /": None, ".": None, "..": "...txt"}
+    reqs = _requests(spark, [("POST", json.dumps({"documents": [{"text": "t", "filename": n} for n in names]}))])
+    got = {r.filename: None if r.file.startswith("api_") else r.file for r in up.safe_filenames(reqs).collect()}
+    assert got == names
+
+
 def _messages(spark, values):
     rows = [(None, v, "documents", 0, i, T0, 0) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)

@@ -35,16 +35,29 @@ def test_golden_matches_plain_python(spark):
     assert {(r.doc1, r.doc2): r.similarity for r in sk.exact_similarity_join().collect()} == exact_pairs(rows)
 
 
-def test_smoke_corpus_similar_pair_shares_no_band(spark):
+def test_three_short_texts(spark):
     rows = [
-        ("doc1.txt", "Document similarity with minhash and lsh for duplicate detection."),
-        ("doc2.txt", "Document similarity with minhash and lsh for near duplicate detection."),
-        ("doc3.txt", "Completely different cooking recipe with tomato and onion."),
+        ("a.txt", "Grey herons wade along muddy canals, hunting frogs."),
+        ("b.txt", "Grey herons wade along muddy canals, patiently hunting frogs."),
+        ("c.txt", "Bakers knead rye dough before sunrise."),
     ]
     df = corpus_df(spark, rows)
-    assert CorpusSketch(df).near_duplicate_pairs().count() == 0
+    found = {(r.doc1, r.doc2): r.similarity for r in CorpusSketch(df).near_duplicate_pairs().collect()}
+    assert found == near_duplicates(rows)[2]
     allp = {(r.doc1, r.doc2): r.similarity for r in all_pairs_similarity(df).collect()}
-    assert len(allp) == 3 and allp[("doc1.txt", "doc2.txt")] == pytest.approx(4 / 7)
+    assert len(allp) == 3 and allp[("a.txt", "b.txt")] == pytest.approx(6 / 9)
+
+
+def test_thresholds(spark, data_dir):
+    df = corpus_df(spark, golden_rows() + [("e1", ""), ("e2", "!")])
+    sketch = CorpusSketch(df)
+    scored = {(r.doc1, r.doc2): r.similarity for r in sketch.scored_candidates().collect()}
+    for t in (0, 0.8, 1):
+        assert {(r.doc1, r.doc2): r.similarity for r in sketch.near_duplicate_pairs(threshold=t).collect()} == {k: s for k, s in scored.items() if s >= t}
+    kept = {(r.doc1, r.doc2) for r in CorpusSketch(df, drop_empty=True).near_duplicate_pairs(threshold=0).collect()}
+    assert set(scored) - kept == {("e1", "e2")}
+    with pytest.raises(ValueError):
+        sketch.near_duplicate_pairs(threshold=1.1)
 
 
 def test_jaccard_rules(spark):
