@@ -123,10 +123,15 @@ def repeated_spans(docs: DataFrame, doc: Column, text: Column, length: int, keep
 
     position = F.struct("_doc", "_twin", "start")
     kinds = written(
-        shared.groupBy("anchor", "content", "mixed", "windows").agg(F.min(position).alias("first"), F.max(position).alias("last")),
+        shared.groupBy("anchor", "content", "mixed", "windows").agg(F.min(position).alias("first"), F.max(position).alias("last"), F.count(F.lit(1)).alias("rows")),
         "region-kinds")
-    copied = kinds.where("first != last").select("anchor", "content", "first")
-    copies = shared.join(copied, ["anchor", "content"])
+    copied = kinds.where("first != last").select("anchor", "content", "first", "rows")
+    # At most 1000 kinds can each have more than a thousandth of all regions. They are looked up where
+    # their regions lie; only the others are dealt out by kind.
+    many = F.col("rows") > shared.count() // 1000
+    frequent = F.broadcast(copied.where(many))
+    kind = ["anchor", "content"]
+    copies = shared.join(frequent, kind).unionByName(shared.join(frequent.select(kind), kind, "left_anti").join(copied.where(~many), kind))
     if keep_first:
         copies = copies.where(position != F.col("first"))
     end = F.col("start") + F.col("windows") + F.lit(length - 1)
