@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from shingleworks.llm.tables import whole_groups, written
-from shingleworks.llm.tokens import SPACE
+from shingleworks.llm.tokens import BYTE_LETTERS, SPACE
 
 BLOCK_BYTES = 4_000_000
 SECOND = 1 << 32  # ids of the second tokenizer are below it
@@ -43,13 +43,6 @@ LONG_SPACE = re.compile(f"[{SPACE}]{{1000}}")
 BEFORE_WORD = re.compile(f"(?<=[{SPACE}]{{1000}})(?=[{SPACE}][^{SPACE}])")
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: itself if it can be seen, else one from U+0100 on."""
-    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    unseen = [b for b in range(256) if b not in seen]
-    return {chr(b): b for b in seen} | {chr(0x100 + i): b for i, b in enumerate(unseen)}
-
-
 class _Vocabulary:
     """The bytes of each token, and their number."""
 
@@ -61,7 +54,7 @@ class _Vocabulary:
 @lru_cache(maxsize=2)
 def _byte_level(definition: str) -> tuple[tiktoken.Encoding, _Vocabulary]:
     model = json.loads(definition)["model"]
-    letters = _byte_of_letter()
+    letters = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
     tokens = {bytes(map(letters.__getitem__, t)): i for t, i in model["vocab"].items() if all(c in letters for c in t)}
     ranked = [tokens.get(bytes(map(letters.__getitem__, "".join(m if isinstance(m, list) else m.split(" "))))) for m in model["merges"]]
     if None in ranked or ranked != sorted(ranked):

@@ -38,12 +38,35 @@ CONTROLS = re.compile("[\x1c-\x1f]")
 SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it can be seen, else one from U+0100 on."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    unseen = iter(range(0x100, 0x200))
+    return [chr(b if b in seen else next(unseen)) for b in range(256)]
+
+
+BYTE_LETTERS = byte_letters()
+LATIN = "".join(c for c in map(chr, range(0x180)) if c.isalpha())
+
+
 class Pieces(dict):
     """What ``value`` makes of the token ids of a piece of text, worked out at its first use."""
 
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], object]):
         self.tokenizer, self.value = tokenizer, value
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        # words of these letters are one pre-token, and need no more than lower case and a letter for each byte
+        self.plain = {c for c in LATIN if self._parts(c) == [self._latin(c)]}
+
+    def _parts(self, text: str) -> list[str]:
+        """The pre-tokens of a text, in the letters of the vocabulary."""
+        t = self.tokenizer
+        return [part for part, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(text) if t.normalizer else text)]
+
+    @staticmethod
+    def _latin(word: str) -> str:
+        lower = word.lower()
+        return lower if lower.isascii() else "".join([BYTE_LETTERS[b] for b in lower.encode()])
 
     def __missing__(self, piece: str) -> object:
         if len(self) >= KEPT_PIECES:
@@ -57,10 +80,8 @@ class Pieces(dict):
         t = self.tokenizer
         if any(s in piece for s in self.special):
             return t.encode(piece, add_special_tokens=False).ids
-        text = t.normalizer.normalize_str(piece) if t.normalizer else piece
-        if text.isascii() and text.isalpha():  # one pre-token, in which each byte stands for itself
-            return [token.id for token in t.model.tokenize(text)]
-        return [token.id for part, _ in t.pre_tokenizer.pre_tokenize_str(text) for token in t.model.tokenize(part)]
+        parts = [self._latin(piece)] if self.plain.issuperset(piece) else self._parts(piece)
+        return [token.id for part in parts for token in t.model.tokenize(part)]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
