@@ -4,7 +4,7 @@ A text is cut wherever the hash of the last seven bytes hits a fixed value, so
 an edit moves only the cuts next to it.  Each chunk becomes one character.
 The chance of a cut, one in ``block`` bytes, follows the text's length; a
 second signature with twice the block makes texts of up to twice the length
-comparable.
+comparable.  Texts that would still have too many chunks get larger blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from shingleworks.llm.text_hashing import ByteHasher, byte_blocks
 CONTEXT = 7
 SMALLEST_BLOCK = 3
 CHUNKS = 64
+MOST_CUTS = 4 * CHUNKS
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 
@@ -38,8 +39,15 @@ def fingerprints(texts: pa.Array) -> list[str]:
         hasher = ByteHasher(data)
         context = hasher.windows(CONTEXT) if len(data) >= CONTEXT else np.zeros(0, np.uint64)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        block = blocks[text[: len(context)]]
-        last = np.flatnonzero((context % block == block - np.uint64(1)) & (text[: len(context)] == text[CONTEXT - 1 :]))
+        within = text[: len(context)] == text[CONTEXT - 1 :]
+        while True:
+            block = blocks[text[: len(context)]]
+            last = np.flatnonzero((context % block == block - np.uint64(1)) & within)
+            # a text that repeats a few words may be cut at each of them
+            many = (np.bincount(text[last], minlength=len(sizes)) > MOST_CUTS) & (blocks < sizes)
+            if not many.any():
+                break
+            blocks[many] *= np.uint64(2)
         coarse = last[context[last] % (2 * block[last]) == 2 * block[last] - np.uint64(1)]
         signatures = []
         for cuts in (last, coarse):

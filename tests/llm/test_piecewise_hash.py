@@ -33,6 +33,36 @@ def test_likeness():
     assert fingerprints(pa.array(["", None, "abc"]))[:2] == ["3::", "3::"]
 
 
+def plain_fingerprint(text):
+    """The same fingerprint from whole-number arithmetic on single bytes."""
+    data, word = text.encode(), (1 << 64) - 1
+
+    def named(part):
+        h = sum((b + 1) * pow(0x9E3779B97F4A7C15, i, 1 << 64) for i, b in enumerate(part)) & word
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            h = (h ^ h >> shift) * factor & word
+        return h
+
+    def chunks(block):
+        cuts = [i + 7 for i in range(len(data) - 6) if named(data[i : i + 7]) % block == block - 1]
+        return [data[i:j] for i, j in zip([0, *cuts], [*cuts, len(data)]) if i < j], len(cuts)
+
+    block = 3
+    while 64 * block < len(data) or (chunks(block)[1] > 256 and block < len(data)):
+        block *= 2
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    return ":".join([str(block), *("".join(letters[named(c) % 64] for c in chunks(b)[0]) for b in (block, 2 * block))])
+
+
+def test_equals_plain_arithmetic():
+    rng = random.Random(5)
+    texts = [made_up_text(rng, n) for n in (0, 1, 5, 60, 400)] + ["abc def " * 700, "x" * 3000, "".join(rng.choices("ab", k=9)) * 400]
+    texts += ["".join(rng.choices("abcdef", k=12)) * 300 for _ in range(12)]  # some are cut in each repetition
+    got = fingerprints(pa.array(texts))
+    assert got == [plain_fingerprint(t) for t in texts]
+    assert max(map(len, got)) < 600
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_edits_follow_the_order_of_ids(documents, partitions):
     rng = random.Random(2)
