@@ -15,6 +15,8 @@ from shingleworks.operators import bag_of_words as bow
 from shingleworks.operators import clusters, evaluation, explore
 from shingleworks.operators import similarity as sim
 from shingleworks.operators.containment import contained_documents as find_contained
+from shingleworks.operators.evidence import copy_lineage as trace_copies
+from shingleworks.operators.evidence import matching_passages as find_passages
 from shingleworks.operators.revisions import audit_pairs
 from shingleworks.operators.revisions import document_revisions as compare_revisions
 from shingleworks.operators.stored_corpus import build_index, match_arrivals
@@ -268,6 +270,16 @@ def contained_documents(spark, tables_dir, containment: float = 0.8):
     return find_contained(corpus(spark, tables_dir), containment)
 
 
+def copy_lineage(spark, tables_dir):
+    """The parent and the original of every copied or edited document, through the chain of earlier near copies."""
+    return trace_copies(corpus_src.corpus_with_times(table(spark, tables_dir, "raw_files"), CORPUS_FOLDER))
+
+
+def matching_passages(spark, tables_dir):
+    """The longest passage that both documents of each near-duplicate pair contain."""
+    return find_passages(corpus(spark, tables_dir))
+
+
 def document_revisions(spark, tables_dir):
     """How much each message changed its document, so that consumers can skip edits that change nothing."""
     return compare_revisions(msg.clean_messages(spread(messages(spark, tables_dir))))
