@@ -6,9 +6,9 @@ ratio of its probabilities under both.  Adding Gumbel noise to the logarithms
 of the weights and taking the k highest draws k documents without replacement,
 with chances in proportion to their weights.
 
-A mean over a whole text hardly shows a few insults.  So each text is also
-judged by its worst word or word pair: the one that bad examples have far more
-often than good ones.
+A mean over a whole text hardly shows a few insults.  So a filter before the draw
+judges each text by its worst word or word pair: the one that bad examples have
+far more often than good ones.
 """
 
 from __future__ import annotations
@@ -86,18 +86,24 @@ def _quality_cut(scored: DataFrame, score: str, loss: int) -> float:
     return cut
 
 
+def without_bad_words(scores: DataFrame, loss: int) -> DataFrame:
+    """The texts whose worst word or word pair is no worse than those of good examples."""
+    return scores.where(F.col("worst") >= _quality_cut(scores, "worst", loss))
+
+
 def resample(docs: DataFrame, examples: DataFrame, doc: str = "doc_id", text: str = "text", k: int | None = None, max_examples: int = 200_000, loss: int = 20) -> DataFrame:
     """``doc, weight, draw``: the documents drawn, one row for each id.
 
     ``examples`` has document ids and boolean ``good``; at most
-    ``max_examples`` of them are used, chosen by a hash of the id.  A text has
-    two scores: the mean logarithm of the ratio and the lowest contrast of good
-    and bad examples, both times ``TEXT_GRAMS``, so that long and short texts
-    compare.  Texts without words score 0.  Each score has a cut that parts
-    good from bad examples best, set on a third of them that the models leave
-    out; a good example lost then counts as ``loss`` bad ones kept.  The weight
-    is how far a text lies above the nearer cut.  Without ``k``, as many are
-    drawn as weigh 0 or more.  Rows without an id are never drawn.  Reruns draw
+    ``max_examples`` of them are used, chosen by a hash of the id.  ``weight`` is
+    the mean logarithm of the ratio, times ``TEXT_GRAMS`` so that long and short
+    texts compare, less the value that parts good from bad examples best.  That
+    value, like the one of :func:`without_bad_words`, is set on a third of the
+    examples that the models leave out; a good example lost then counts as
+    ``loss`` bad ones kept.  Texts without words have a ratio of 1.
+
+    ``k`` documents are drawn from those that pass the filter, by default as
+    many as weigh 0 or more.  Rows without an id are never drawn.  Reruns draw
     the same documents.
     """
     some = examples.where(F.col(doc).isNotNull() & F.col("good").isNotNull()).groupBy(F.col(doc).alias("_id")).agg(F.min("good").alias("_label"))
@@ -120,7 +126,7 @@ def resample(docs: DataFrame, examples: DataFrame, doc: str = "doc_id", text: st
     id_type = texts.schema["_doc"].dataType.simpleString()
     rows = texts.mapInArrow(weigh, f"_doc {id_type}, _held boolean, mean double, worst double")
     scores = written(rows.groupBy("_doc").agg(F.first("_held").alias("_held"), F.min("mean").alias("mean"), F.min("worst").alias("worst")), "document-scores")
-    scored = scores.select("_doc", F.least(*[F.col(s) - _quality_cut(scores, s, loss) for s in ("mean", "worst")]).alias("weight"))
+    scored = without_bad_words(scores, loss).select("_doc", (F.col("mean") - _quality_cut(scores, "mean", loss)).alias("weight"))
     if k is None:
         k = scored.where("weight >= 0").count()
     chance = (F.shiftrightunsigned(F.xxhash64("_doc", F.lit("draw")), 12) + 0.5) / float(1 << 52)

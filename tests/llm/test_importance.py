@@ -1,6 +1,12 @@
+import math
 import random
+from collections import Counter
 
-from shingleworks.llm.importance import resample
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from shingleworks.llm.importance import HELD_OUT, _slots, resample
 
 
 def test_keeps_good_documents_it_has_not_seen(spark):
@@ -43,3 +49,28 @@ def test_rejects_long_texts_with_a_few_insults(spark):
     unseen = [r for r in rows if r[0] % 2]
     assert sum(r[0] in drawn for r in unseen if r[2]) > 0.98 * sum(r[2] for r in unseen)
     assert sum(r[0] in drawn for r in unseen if not r[2]) < 0.05 * len(unseen) / 7
+
+
+def test_weights_and_draw_equal_plain_counts(spark):
+    rng = random.Random(7)  # made-up texts; good ones prefer the first words
+    words = ["".join(rng.choices("aeioubdlmnrst", k=rng.randint(2, 7))) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(words[:40] if i % 2 else words[20:], k=rng.randint(5, 60)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    examples = docs.where("doc_id < 200").selectExpr("doc_id", "doc_id % 2 = 1 as good")
+    held = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0).collect()}
+
+    grams = {i: [g for slots, _, _ in _slots(pa.array([t])) for g in slots.tolist()] for i, t in rows}
+    raw = Counter(g for found in grams.values() for g in found)
+    target = Counter(g for i, found in grams.items() if i < 200 and i % 2 and i not in held for g in found)
+    share = sum(target.values()) / sum(raw.values())
+    ratio = {g: math.log((target[g] + 20) / (raw[g] * share + 20)) for g in raw}
+    want = {i: 100 * sum(ratio[g] for g in found) / len(found) for i, found in grams.items()}
+
+    every = {r.doc_id: (r.weight, r.draw) for r in resample(docs, examples, k=300, loss=10**6).collect()}
+    base = next(iter(every))
+    for i, (weight, _) in every.items():
+        assert weight - every[base][0] == pytest.approx(want[i] - want[base], abs=1e-3)
+    few = {r.doc_id for r in resample(docs, examples, k=50, loss=10**6).collect()}
+    assert few == set(sorted(every, key=lambda i: -every[i][1])[:50])
+    noise = [draw - weight for weight, draw in every.values()]  # Gumbel noise has this mean and variance
+    assert abs(sum(noise) / len(noise) - 0.577) < 0.3 and 1 < sum((n - 0.577) ** 2 for n in noise) / len(noise) < 2.6
