@@ -281,19 +281,26 @@ def all_pairs_similarity(corpus: DataFrame, n: int = 20, k: int = 2) -> DataFram
     return joined.select("doc1", "doc2", jaccard(F.col("n1"), F.col("n2"), F.col("s1"), F.col("s2")).alias("similarity"))
 
 
-def cross_matches(
+def cross_set_matches(
     left: CorpusSketch, right: CorpusSketch, bands: int = 10, rows: int = 5, threshold: float = 0.5
 ) -> DataFrame:
-    """``left_id, right_id, similarity``: banded matches between two corpora, never within one."""
+    """``lk, rk, similarity``: banded matches between the distinct sets of two corpora, equal ones included."""
     check_threshold(threshold)
     lb = left.set_bands(bands, rows).select(F.col("set_key").alias("lk"), "band", "band_key")
     rb = right.set_bands(bands, rows).select(F.col("set_key").alias("rk"), "band", "band_key")
     cand = cross_pairs(lb, rb, ["band", "band_key"]).select("lk", "rk").distinct()
     ls = left.sets.select(F.col("set_key").alias("lk"), F.col("n_shingles").alias("n1"), F.col("shingles").alias("s1"))
     rs = right.sets.select(F.col("set_key").alias("rk"), F.col("n_shingles").alias("n2"), F.col("shingles").alias("s2"))
-    scored = cand.join(ls, "lk").join(rs, "rk").select(
+    return cand.join(ls, "lk").join(rs, "rk").select(
         "lk", "rk", jaccard(F.col("n1"), F.col("n2"), F.col("s1"), F.col("s2")).alias("similarity")
     ).where(F.col("similarity") >= F.lit(threshold))
+
+
+def cross_matches(
+    left: CorpusSketch, right: CorpusSketch, bands: int = 10, rows: int = 5, threshold: float = 0.5
+) -> DataFrame:
+    """``left_id, right_id, similarity``: banded matches between two corpora, never within one."""
+    scored = cross_set_matches(left, right, bands, rows, threshold)
     lm = left.members.select(F.col("set_key").alias("lk"), F.col("doc_id").alias("left_id"))
     rm = right.members.select(F.col("set_key").alias("rk"), F.col("doc_id").alias("right_id"))
     return scored.join(lm, "lk").join(rm, "rk").select("left_id", "right_id", "similarity")

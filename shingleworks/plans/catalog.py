@@ -17,9 +17,11 @@ from shingleworks.operators import similarity as sim
 from shingleworks.operators.containment import contained_documents as find_contained
 from shingleworks.operators.evidence import copy_lineage as trace_copies
 from shingleworks.operators.evidence import matching_passages as find_passages
+from shingleworks.operators.related import related_documents as find_related
 from shingleworks.operators.revisions import audit_pairs
 from shingleworks.operators.revisions import document_revisions as compare_revisions
 from shingleworks.operators.stored_corpus import build_index, match_arrivals
+from shingleworks.operators.upload_review import lost_uploads as find_lost
 from shingleworks.plans import batch_jobs
 from shingleworks.session import scratch_path, spread, table_path
 from shingleworks.sources import corpus as corpus_src
@@ -300,6 +302,22 @@ def upload_near_duplicates(spark, tables_dir):
     )
 
 
+def related_documents(spark, tables_dir, k: int = 5):
+    """The k most similar other documents of each document, so that readers can go on from any of them."""
+    return find_related(corpus(spark, tables_dir), k)
+
+
+def admit_uploads(spark, tables_dir):
+    """Which uploads a store free of near duplicates takes, in order of arrival; their texts are written as a table."""
+    saved = up.saved_uploads(requests(spark, tables_dir))
+    return batch_jobs.admit_uploads(saved, corpus(spark, tables_dir), scratch_path(spark, "admit_uploads"))
+
+
+def lost_uploads(spark, tables_dir):
+    """Saved uploads whose content is gone because later writes took their file names."""
+    return find_lost(up.saved_uploads(requests(spark, tables_dir)), corpus_upsert(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- evaluation
 
 
