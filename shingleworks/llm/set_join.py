@@ -28,6 +28,7 @@ from shingleworks.llm.text_hashing import byte_blocks, shingles, word_hashes
 from shingleworks.operators.clusters import connected_components
 
 COUNTER_BITS = 24
+MAX_SEEN = 1_000_000  # sets that a task remembers, to leave out their copies
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -127,16 +128,20 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The n-grams of which similar sets share one, with the first half of the set's digest."""
-        rank = frequencies.value
+        rank, seen = frequencies.value, set()
         for batch in batches:
             first, owner, sizes = [], [], []
             for s in ngram_sets(batch["_text"], size):
-                if len(s):
-                    take = len(s) + (-percent * len(s) // 100) + 1
-                    first.append(s[np.lexsort((s, rank[_slot(s)]))[:take]])
-                    name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
-                    owner.append(np.full(len(first[-1]), name))
-                    sizes.append(np.full(len(first[-1]), len(s), np.int32))
+                name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
+                if not len(s) or name in seen:  # a copy adds nothing
+                    continue
+                if len(seen) == MAX_SEEN:
+                    seen.clear()
+                seen.add(name)
+                take = len(s) + (-percent * len(s) // 100) + 1
+                first.append(s[np.lexsort((s, rank[_slot(s)]))[:take]])
+                owner.append(np.full(len(first[-1]), name))
+                sizes.append(np.full(len(first[-1]), len(s), np.int32))
             if first:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owner)), pa.array(np.concatenate(sizes))], ["gram", "name", "n"])
 
