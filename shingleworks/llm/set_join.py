@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shingleworks.llm.hashed_counts import hashed_counts
 from shingleworks.llm.tables import whole_groups, written
@@ -55,6 +56,29 @@ def document_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return hashed_counts(texts.select("_text"), count, lambda n: np.round(8 * np.log2(1 + n.astype(float))).clip(0, 255).astype(np.uint8))
 
 
+def _likely_among(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``_doc`` is in ``chosen``, and a few others whose hash is.
+
+    Most texts then needn't be shuffled to be joined with ``chosen``.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("_doc"), 64 - COUNTER_BITS).alias("_slot")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        marks = np.zeros(1 << COUNTER_BITS, np.uint32)
+        for batch in batches:
+            marks[batch["_slot"].to_numpy()] = 1
+        return marks
+
+    marked = texts.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(chosen.select(slot), mark, lambda n: n > 0)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["_slot"].to_numpy()
+            yield batch.filter(pa.array((marked.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))).select(["_doc", "_text"])
+
+    return texts.select("_doc", "_text", slot).mapInArrow(keep, texts.schema)
+
+
 def _entries(tokens: np.ndarray, low: int, keys: np.ndarray, ends: np.ndarray, sets: np.ndarray, n: int) -> np.ndarray:
     """How often each set stands in the lists of ``tokens``, skipping the sets before ``low``."""
     begin = np.searchsorted(keys, tokens * n + low)
@@ -126,29 +150,32 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     frequencies = texts.sparkSession.sparkContext.broadcast(document_frequencies(texts, size))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The n-grams of which similar sets share one, with the first half of the set's digest."""
-        rank = frequencies.value
+        """The n-grams of which similar sets share one, with the first half of the set's digest; copies in a task count once."""
+        rank, seen = frequencies.value, set()
         for batch in batches:
             first, owner, sizes = [], [], []
             for s in ngram_sets(batch["_text"], size):
-                if len(s):
+                name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
+                if len(s) and name not in seen:
+                    seen.add(name)
                     take = len(s) + (-percent * len(s) // 100) + 1
                     first.append(s[np.lexsort((s, rank[_slot(s)]))[:take]])
-                    name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
                     owner.append(np.full(len(first[-1]), name))
                     sizes.append(np.full(len(first[-1]), len(s), np.int32))
             if first:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owner)), pa.array(np.concatenate(sizes))], ["gram", "name", "n"])
 
-    leads = texts.mapInArrow(leading, "gram long, name long, n int")
-    common = written(leads.groupBy("gram").agg(F.min("name").alias("u"), F.max("name").alias("v")).where("u != v").select("gram"), "shared-ngrams")
+    # All steps up to the edges group by n-gram, so one shuffle serves them.
+    leads = texts.mapInArrow(leading, "gram long, name long, n int").repartition("gram")
+    holders = Window.partitionBy("gram")
+    shared = leads.withColumns({"least": F.min("name").over(holders), "most": F.max("name").over(holders)}).where("least != most")
     # Sizes that may link are of the same class or of neighbouring ones; range r has the classes r - 1 and r.
     size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
     ranges = F.explode(F.array(size_class, size_class + 1)).alias("range")
     node = F.xxhash64("name", "range")
-    members = written(leads.join(common, "gram").select("gram", "name", "n").distinct().select("gram", "name", ranges).select("gram", "range", node.alias("v")), "ngram-members")
-    heads = members.groupBy("gram", "range").agg(F.min("v").alias("u"))
-    groups = connected_components(members.join(heads, ["gram", "range"]).where("u != v").select("u", "v").distinct())
+    members = shared.select("gram", "name", ranges).select("gram", "range", node.alias("v"))
+    edges = members.withColumn("u", F.min("v").over(Window.partitionBy("gram", "range"))).where("u != v")
+    groups = connected_components(edges.select("u", "v"))
 
     sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"), F.max("n_shingles").alias("n"))
     name = F.conv(F.substring(F.hex("set"), 1, 16), 16, -10).cast("long")
@@ -159,7 +186,7 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     dealt = grouped.join(parts, "component").select(
         F.col("_doc").alias("_id"), "component",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, mine).alias("a"), F.greatest(p, mine).alias("b")))).alias("pair"))
-    held = texts.join(dealt, F.col("_doc") == F.col("_id")).select("component", "pair.a", "pair.b", "_doc", "_text")
+    held = _likely_among(texts, grouped).join(dealt, F.col("_doc") == F.col("_id")).select("component", "pair.a", "pair.b", "_doc", "_text")
     keys = ["component", "a", "b"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

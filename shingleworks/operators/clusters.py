@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shingleworks.operators.similarity import CorpusSketch
@@ -24,6 +24,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionAll(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _digest(edges: DataFrame) -> Row:
+    """Equal for equal sets of edges, in whatever order; tells without a shuffle of the edges whether a round changed any."""
+    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component``: the smallest node of each component of an undirected graph.
 
@@ -42,12 +47,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
+    before = _digest(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _digest(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     leaves = current.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")

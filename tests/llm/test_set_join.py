@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shingleworks.llm.set_join import link_sets, similar_documents
+from shingleworks.llm.set_join import _likely_among, link_sets, similar_documents
 
 
 def ngrams(text, size):
@@ -70,3 +70,11 @@ def test_repeated_rows_and_ids(documents):
 
 def test_empty_table(documents):
     assert similar_documents(documents([])).count() == 0
+
+
+def test_texts_outside_all_groups_are_dropped_before_the_join(spark):
+    texts = spark.range(-1000, 1000).selectExpr("id as _doc", "concat('text ', id) as _text")
+    chosen = texts.where("_doc % 100 = 0").select("_doc")
+    kept = {row._doc: row._text for row in _likely_among(texts, chosen).collect()}
+    assert {i: f"text {i}" for i in range(-1000, 1000, 100)}.items() <= kept.items()
+    assert len(kept) < 30
