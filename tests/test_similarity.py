@@ -112,3 +112,18 @@ def test_sf001_matches_plain_python(spark, data_dir):
     exact = {(r.doc1, r.doc2): r.similarity for r in catalog.exact_similarity_join(spark, f"{data_dir}/sf0.01").collect()}
     assert exact == exact_pairs(rows)
     assert {tuple(r) for r in catalog.candidate_pairs(spark, f"{data_dir}/sf0.01").collect()} == cands
+
+
+def test_pairs_out_of_reach_are_dropped_and_no_others(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    texts = [rng.sample(words, 30) for _ in range(12)]
+    texts += [[*t[: rng.randrange(5, 30)], *rng.sample(words, 8)] for t in texts]
+    sk = CorpusSketch(corpus_df(spark, [(f"{i}.txt", " ".join(t)) for i, t in enumerate(texts)]))
+    keys = sk.sets.select("set_key")
+    pairs = keys.toDF("sk1").crossJoin(keys.toDF("sk2")).where("sk1 < sk2")
+    similar = {(r.sk1, r.sk2) for r in sk.score_set_pairs(pairs).where("similarity >= 0.5").collect()}
+    kept = {(r.sk1, r.sk2) for r in sk.pairs_within_reach(pairs, 0.5).collect()}
+    assert similar
+    assert similar <= kept
+    assert len(kept) < len(similar) + 10
