@@ -2,9 +2,10 @@
 
 1. Count in how many documents each n-gram occurs, in a table of fixed size
    indexed by hash.  The counts only order the n-grams, rare ones first.
-2. Two sets that are similar enough share one of the first n-grams of either,
-   and their sizes are close.  Sets that share such an n-gram within a range of
-   sizes, directly or through others, form a group; few documents are in any.
+2. Two sets that are similar enough share some of the first n-grams of either,
+   the more the larger they are, and their sizes are close.  Sets that share
+   enough of them, directly or through others, form a group.  Few documents are
+   in any, as long texts seldom share more than one rare n-gram by chance.
 3. In each group an index lists the sets of every n-gram by size.  Sizes that
    can't reach the similarity are skipped in each list.  A set's overlaps are
    derived from those of the set before it: only the n-grams in which the two
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +30,7 @@ from shingleworks.llm.text_hashing import byte_blocks, shingles, word_hashes
 from shingleworks.operators.clusters import connected_components
 
 COUNTER_BITS = 24
+MOST_PAIRED = 100
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -79,6 +81,44 @@ def _likely_among(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.select("_doc", "_text", slot).mapInArrow(keep, texts.schema)
 
 
+def _least_shared(n: int | Column, percent: int) -> int | Column:
+    """Leading n-grams that a set of size ``n`` shares with each similar set of its size or more."""
+    return 1 + (percent * n - percent * n % 5000) / 5000
+
+
+def _size_class(percent: int) -> Column:
+    """Sizes that may link are of the same class or of neighbouring ones; range r has the classes r - 1 and r."""
+    return F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
+
+
+def candidate_edges(leads: DataFrame, percent: int) -> DataFrame:
+    """``u, v``: edges that connect all sets whose Jaccard similarity may reach ``percent``.
+
+    ``leads`` has the leading n-grams of each set as ``gram, name, n``, where
+    ``n`` is the set's size; rows may repeat.  A node is the hash of a set's
+    name and a range of sizes.  Sets are paired, and the n-grams that a pair
+    shares are counted.  An n-gram of more than ``MOST_PAIRED`` sets connects
+    all of them within a range, so that the rows grow with the input only.
+    """
+    holders = Window.partitionBy("gram")
+    by_size = holders.orderBy("class")
+    # All windows group by n-gram, so one shuffle serves them.
+    shared = leads.repartition("gram").withColumns({"least": F.min("name").over(holders), "most": F.max("name").over(holders)}).where("least != most")
+    met = shared.select("gram", "name", F.col("n").cast("long")).distinct().withColumn("class", _size_class(percent)).withColumns({
+        "holders": F.count(F.lit(1)).over(holders),
+        "next": F.collect_list(F.struct("name", "n", "class", F.lit(1).cast("long").alias("weight"))).over(by_size.rowsBetween(1, MOST_PAIRED - 1)),
+        "first": F.min("name").over(by_size.rangeBetween(-1, 0)),
+        "later_first": F.min("name").over(by_size.rangeBetween(0, 1)),
+    })
+    crowd = F.array(*[F.struct(F.col(name).alias("name"), "n", (F.col("class") + step).alias("class"), F.col("n").alias("weight"))
+                      for step, name in enumerate(["first", "later_first"])])
+    pairs = met.select("name", "n", "class", F.explode(F.when(F.col("holders") > MOST_PAIRED, crowd).otherwise(F.col("next"))).alias("other"))
+    counted = pairs.where((F.col("name") != F.col("other.name")) & (100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n"))).groupBy(
+        F.least("name", "other.name").alias("a"), F.greatest("name", "other.name").alias("b"), F.greatest("class", "other.class").alias("range"),
+    ).agg(F.sum("other.weight").alias("shared"), F.min(F.least("n", "other.n")).alias("n"))
+    return counted.where(F.col("shared") >= _least_shared(F.col("n"), percent)).select(F.xxhash64("a", "range").alias("u"), F.xxhash64("b", "range").alias("v"))
+
+
 def _entries(tokens: np.ndarray, low: int, keys: np.ndarray, ends: np.ndarray, sets: np.ndarray, n: int) -> np.ndarray:
     """How often each set stands in the lists of ``tokens``, skipping the sets before ``low``."""
     begin = np.searchsorted(keys, tokens * n + low)
@@ -150,7 +190,7 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     frequencies = texts.sparkSession.sparkContext.broadcast(document_frequencies(texts, size))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The n-grams of which similar sets share one, with the first half of the set's digest; copies in a task count once."""
+        """The n-grams of which similar sets share some, with the first half of the set's digest; copies in a task count once."""
         rank, seen = frequencies.value, set()
         for batch in batches:
             first, owner, sizes = [], [], []
@@ -158,28 +198,19 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
                 name = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True)
                 if len(s) and name not in seen:
                     seen.add(name)
-                    take = len(s) + (-percent * len(s) // 100) + 1
+                    take = len(s) + (-percent * len(s) // 100) + int(_least_shared(len(s), percent))
                     first.append(s[np.lexsort((s, rank[_slot(s)]))[:take]])
                     owner.append(np.full(len(first[-1]), name))
                     sizes.append(np.full(len(first[-1]), len(s), np.int32))
             if first:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owner)), pa.array(np.concatenate(sizes))], ["gram", "name", "n"])
 
-    # All steps up to the edges group by n-gram, so one shuffle serves them.
-    leads = texts.mapInArrow(leading, "gram long, name long, n int").repartition("gram")
-    holders = Window.partitionBy("gram")
-    shared = leads.withColumns({"least": F.min("name").over(holders), "most": F.max("name").over(holders)}).where("least != most")
-    # Sizes that may link are of the same class or of neighbouring ones; range r has the classes r - 1 and r.
-    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
-    ranges = F.explode(F.array(size_class, size_class + 1)).alias("range")
-    node = F.xxhash64("name", "range")
-    members = shared.select("gram", "name", ranges).select("gram", "range", node.alias("v"))
-    edges = members.withColumn("u", F.min("v").over(Window.partitionBy("gram", "range"))).where("u != v")
-    groups = connected_components(edges.select("u", "v"))
+    groups = connected_components(candidate_edges(texts.mapInArrow(leading, "gram long, name long, n int"), percent))
 
     sets = documents.where("set is not null").groupBy("set").agg(F.min("_doc").alias("_doc"), F.max("n_shingles").alias("n"))
     name = F.conv(F.substring(F.hex("set"), 1, 16), 16, -10).cast("long")
-    nodes = sets.select("_doc", "n", name.alias("name"), ranges).withColumn("node", node)
+    ranges = F.explode(F.array(_size_class(percent), _size_class(percent) + 1)).alias("range")
+    nodes = sets.select("_doc", "n", name.alias("name"), ranges).withColumn("node", F.xxhash64("name", "range"))
     grouped = written(nodes.join(groups, "node").select("_doc", "component", "n"), "set-groups")
     parts = grouped.groupBy("component").agg(F.ceil(F.sum("n") / max_ngrams).cast("int").alias("parts"))
     mine = F.expr("pmod(hash(_doc), parts)")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shingleworks.llm.set_join import _likely_among, link_sets, similar_documents
+from shingleworks.llm.set_join import MOST_PAIRED, _likely_among, candidate_edges, link_sets, similar_documents
 
 
 def ngrams(text, size):
@@ -78,3 +78,12 @@ def test_texts_outside_all_groups_are_dropped_before_the_join(spark):
     kept = {row._doc: row._text for row in _likely_among(texts, chosen).collect()}
     assert {i: f"text {i}" for i in range(-1000, 1000, 100)}.items() <= kept.items()
     assert len(kept) < 30
+
+
+def test_sets_that_share_few_leading_ngrams_stay_apart(spark):
+    def edges(rows):
+        return candidate_edges(spark.createDataFrame(rows, "gram long, name long, n int"), 80).count()
+
+    assert edges([(0, name, 1000) for name in range(9)]) == 0
+    assert edges([(gram, name, 1000) for name in range(9) for gram in range(17)]) == 36
+    assert edges([(0, name, 1000) for name in range(MOST_PAIRED + 1)]) == 2 * MOST_PAIRED  # in both ranges of sizes
