@@ -1,7 +1,11 @@
+import hashlib
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plain_python import corpus_df, signature
+from shingleworks.functions import digests
 from shingleworks.functions.sketch import band_keys, minhash_signature
 from shingleworks.functions.text import STOP_WORDS, shingles
 from shingleworks.operators.similarity import content_tokens, shingle_sets, tokenize
@@ -81,3 +85,11 @@ def test_band_keys_group_equal_signatures(spark):
     keys = {r.i: r.k for r in df.select("i", band_keys(F.col("g"), 2, 2).alias("k")).collect()}
     assert keys[0] == keys[1] == ["5a0", "7c"]
     assert keys[2] == ["5b", "7c"]
+
+
+def test_smallest_digests_match_hashlib_across_blocks(monkeypatch):
+    monkeypatch.setattr(digests, "BLOCK_STRINGS", 4)
+    prefixes = [b"seed_1|", b"seed_12|"]
+    sets = [["a b", "é", "x" * 47, "y" * 48, "z" * 200], [], ["a b"], None, ["", "é", "a b"], ["y" * 48]]
+    want = [[min(hashlib.md5(p + s.encode()).hexdigest() for s in x) for p in prefixes] if x else None for x in sets]
+    assert digests.smallest_digests(pa.array(sets), prefixes).to_pylist() == want
