@@ -6,7 +6,7 @@ from plain_python import corpus_df
 from golden import golden_rows
 from plain_python import exact_pairs, near_duplicates
 from shingleworks.functions.sketch import check_banding
-from shingleworks.operators.evaluation import run_counters
+from shingleworks.operators.evaluation import run_counters, score_band_counts
 from shingleworks.operators.pairing import self_pairs
 from shingleworks.operators.similarity import CorpusSketch, all_pairs_similarity, score_pairs
 from shingleworks.plans import catalog
@@ -127,3 +127,10 @@ def test_pairs_out_of_reach_are_dropped_and_no_others(spark):
     assert similar
     assert similar <= kept
     assert len(kept) < len(similar) + 10
+
+
+def test_score_bands_count_copies_without_pairing_them(spark):
+    texts = ["red fox runs home"] * 3 + ["red fox runs home fast"] * 2 + ["blue sea"]
+    sketch = CorpusSketch(corpus_df(spark, [(f"{i}.txt", text) for i, text in enumerate(texts)]))
+    bands = {r.band_lo: r.n for r in score_band_counts(sketch, sketch.exact_set_pairs(0.5)).collect()}
+    assert bands == {0.7: 3 * 2, 1.0: 3 + 1}
