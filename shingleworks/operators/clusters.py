@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shingleworks.operators.similarity import CorpusSketch
@@ -24,9 +24,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionAll(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def _digest(edges: DataFrame) -> Row:
-    """Equal for equal sets of edges, in whatever order; tells without a shuffle of the edges whether a round changed any."""
-    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has only one, which has none itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    ups = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return ups.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -34,7 +36,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
     turn every component into a star around its smallest node in a
-    logarithmic number of rounds; each round is a few joins and aggregations,
+    logarithmic number of rounds, and none if all are stars already, such as
+    single pairs.  Each round is a few joins and aggregations,
     and its result is checkpointed to the shared checkpoint folder so lineage
     stays short and a lost executor only repeats one round.
     """
@@ -47,13 +50,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = _digest(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        after = _digest(current)
-        if after == before:
+        if _are_stars(current):
             break
-        before = after
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     leaves = current.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
