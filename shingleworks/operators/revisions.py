@@ -61,7 +61,7 @@ def audit_pairs(pairs: DataFrame, corpus: DataFrame, threshold: float = 0.5, tol
     scored = with_shingles(first, "2").select(
         "key1", "key2", jaccard(F.col("n1"), F.col("n2"), F.col("shingles1"), F.col("shingles2")).alias("current"))
     current = keyed.join(scored, ["key1", "key2"]).select("doc1", "doc2", "stored", "current")
-    missing = stored.join(current.select("doc1", "doc2"), ["doc1", "doc2"], "left_anti").withColumn("current", F.lit(None).cast("double"))
+    missing = stored.join(keyed.select("doc1", "doc2"), ["doc1", "doc2"], "left_anti").withColumn("current", F.lit(None).cast("double"))
     status = (
         F.when(F.col("current").isNull(), "missing").when(F.col("current") < F.lit(threshold), "below")
         .when(F.abs(F.col("current") - F.col("stored")) > F.lit(tolerance), "changed").otherwise("valid")
