@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_STRINGS = 1 << 20
-BATCH = 4096
+BATCH = 1 << 14
 LONGEST = 55  # bytes that fit one MD5 block with their length
 _START = (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476)
 _ADDED = [int(abs(math.sin(i + 1)) * 2**32) for i in range(64)]
