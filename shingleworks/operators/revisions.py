@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shingleworks.functions.binning import global_rank
 from shingleworks.functions.sketch import jaccard
 from shingleworks.functions.text import remove_stop_words, shingles, tokens
-from shingleworks.operators.pairing import cross_pairs
+from shingleworks.operators.pairing import DEFAULT_BLOCK_SIZE, cross_pairs
 from shingleworks.operators.similarity import CorpusSketch
 from shingleworks.session import checkpoint_root
 
@@ -50,15 +50,18 @@ def audit_pairs(pairs: DataFrame, corpus: DataFrame, threshold: float = 0.5, tol
         """The rows whose document exists, with the key of its shingle set."""
         return rows.join(sketch.members.select(F.col("doc_id").alias(f"doc{side}"), F.col("set_key").alias(f"key{side}")), f"doc{side}")
 
-    def with_shingles(rows: DataFrame, side: str) -> DataFrame:
-        """Pairs that share a document are dealt over many tasks, each of which gets its shingles once."""
-        sets = sketch.sets.select(F.col("set_key").alias(f"key{side}"), F.col("n_shingles").alias(f"n{side}"), F.col("shingles").alias(f"shingles{side}"))
-        return cross_pairs(rows, sets, [f"key{side}"])
+    def sets(side: str) -> DataFrame:
+        return sketch.sets.select(F.col("set_key").alias(f"key{side}"), F.col("n_shingles").alias(f"n{side}"), F.col("shingles").alias(f"shingles{side}"))
 
     checkpoint_root(pairs.sparkSession)
     keyed = known(known(stored, "1"), "2").checkpoint()
-    first = with_shingles(keyed.select("key1", "key2").distinct(), "1")
-    scored = with_shingles(first, "2").select(
+    # Pairs that share a document are dealt over many tasks, each of which gets its shingles once. The
+    # second document's parts are numbered first, so that the first one's shingles are shuffled only once.
+    compared = keyed.select("key1", "key2").distinct()
+    parts = compared.groupBy("key2").agg(F.ceil(F.count(F.lit(1)) / F.lit(DEFAULT_BLOCK_SIZE)).cast("int").alias("parts"))
+    numbered = compared.join(parts, "key2").withColumn("part", F.pmod(F.xxhash64("key1"), F.col("parts")).cast("int")).drop("parts")
+    second = sets("2").join(parts, "key2").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    scored = cross_pairs(numbered, sets("1"), ["key1"]).join(second, ["key2", "part"]).select(
         "key1", "key2", jaccard(F.col("n1"), F.col("n2"), F.col("shingles1"), F.col("shingles2")).alias("current"))
     current = keyed.join(scored, ["key1", "key2"]).select("doc1", "doc2", "stored", "current")
     missing = stored.join(keyed.select("doc1", "doc2"), ["doc1", "doc2"], "left_anti").withColumn("current", F.lit(None).cast("double"))
